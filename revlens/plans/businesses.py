@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from revlens.functions import band
 from revlens.operators.cohorts import compare_cohorts
 from revlens.operators.ranking import top_k, top_k_per_group
-from revlens.plans.cleaning import CleanTables
+from revlens.plans.cleaning import CleanTables, sql_round, with_clean_tables
 
 CHECKIN_BOUNDS = (0, 10, 50, 200, 1000)
 CHECKIN_LABELS = ("0", "1-10", "11-50", "51-200", "201-1000", "1000+")
@@ -162,3 +162,85 @@ def top10_categories_by_avg_rating(clean: CleanTables, min_businesses: int = 50,
         .where(F.col("biz_count") >= min_businesses)
     )
     return top_k(per_category, [F.col("avg_stars").desc(), F.col("category").asc()], k)
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests to check the
+# reports independently.
+
+TOP3_RESTAURANTS_PER_STATE_SQL = with_clean_tables("""
+counts AS (SELECT business_id, count(*) AS actual_review_count FROM clean_reviews GROUP BY business_id),
+ranked AS (
+  SELECT b.state, b.name, b.business_id, c.actual_review_count,
+         row_number() OVER (PARTITION BY b.state ORDER BY c.actual_review_count DESC, b.business_id ASC) AS rank
+  FROM clean_businesses b JOIN counts c ON c.business_id = b.business_id
+  WHERE b.is_open AND list_contains(b.categories, 'Restaurants'))
+SELECT state, name, business_id, actual_review_count, rank::INTEGER AS rank FROM ranked WHERE rank <= 3
+""")
+
+HIGHEST_RATED_PER_STATE_SQL = with_clean_tables("""
+ranked AS (
+  SELECT state, name, business_id, stars, review_count,
+         row_number() OVER (PARTITION BY state
+                            ORDER BY stars DESC NULLS LAST, review_count DESC NULLS LAST, business_id ASC) AS rank
+  FROM clean_businesses WHERE review_count > 100)
+SELECT state, name, business_id, stars, review_count, rank::INTEGER AS rank FROM ranked WHERE rank = 1
+""")
+
+WEEKEND_VS_WEEKDAY_RATING_SQL = with_clean_tables("""
+flags AS (
+  SELECT stars, list_contains(open_days, 'Saturday') OR list_contains(open_days, 'Sunday') AS wk,
+         open_days IS NOT NULL AS listed
+  FROM clean_businesses)
+SELECT avg(stars) FILTER (WHERE wk) AS avg_stars, count(*) FILTER (WHERE wk) AS biz_count,
+       'works_weekends' AS "group" FROM flags
+UNION ALL
+SELECT avg(stars) FILTER (WHERE listed AND NOT wk), count(*) FILTER (WHERE listed AND NOT wk),
+       'weekday_only' FROM flags
+""")
+
+WIFI_VS_NO_WIFI_RATING_SQL = with_clean_tables("""
+SELECT has_free_wifi, avg(stars) AS avg_stars, count(*) AS biz_count FROM clean_businesses GROUP BY has_free_wifi
+""")
+
+CHECKINS_VS_RATING_SQL = with_clean_tables("""
+SELECT CASE WHEN checkin_count <= 0 THEN '0' WHEN checkin_count <= 10 THEN '1-10'
+            WHEN checkin_count <= 50 THEN '11-50' WHEN checkin_count <= 200 THEN '51-200'
+            WHEN checkin_count <= 1000 THEN '201-1000' ELSE '1000+' END AS checkin_bucket,
+       avg(stars) AS avg_stars, count(*) AS biz_count, avg(checkin_count) AS avg_checkins
+FROM clean_businesses GROUP BY 1
+""")
+
+RATING_DISCREPANCY_TOP20_SQL = with_clean_tables(f"""
+agg AS (SELECT business_id, count(*) AS num_reviews, avg(stars) AS avg_review_stars
+        FROM clean_reviews GROUP BY business_id),
+j AS (SELECT b.name, b.business_id, b.state, b.stars, a.avg_review_stars,
+             {sql_round('abs(b.stars - a.avg_review_stars)', 2)} AS discrepancy, a.num_reviews
+      FROM clean_businesses b JOIN agg a ON a.business_id = b.business_id)
+SELECT (row_number() OVER (ORDER BY discrepancy DESC NULLS LAST, business_id ASC))::INTEGER AS rank,
+       name, business_id, state, stars, avg_review_stars, discrepancy, num_reviews
+FROM j ORDER BY rank LIMIT 20
+""")
+
+STAR_DISTRIBUTION_BY_STATE_SQL = with_clean_tables("""
+SELECT state, stars, count(*) AS business_count FROM clean_businesses WHERE is_open GROUP BY state, stars
+""")
+
+CITY_SIZE_VS_STARS_SQL = with_clean_tables(f"""
+SELECT state, city, {sql_round('avg(stars)', 2)} AS avg_stars, count(*) AS business_count
+FROM clean_businesses WHERE is_open GROUP BY state, city HAVING count(*) >= 10
+""")
+
+TOP5_BUSINESSES_PER_CITY_SQL = with_clean_tables("""
+ranked AS (
+  SELECT city, name, business_id, stars, review_count,
+         row_number() OVER (PARTITION BY city
+                            ORDER BY stars DESC NULLS LAST, review_count DESC NULLS LAST, business_id ASC) AS rank
+  FROM clean_businesses)
+SELECT city, rank::INTEGER AS rank, name, business_id, stars, review_count FROM ranked WHERE rank <= 5
+""")
+
+TOP10_CATEGORIES_BY_AVG_RATING_SQL = with_clean_tables("""
+cats AS (SELECT unnest(categories) AS category, stars FROM clean_businesses)
+SELECT category, avg(stars) AS avg_stars, count(*) AS biz_count FROM cats GROUP BY category
+HAVING count(*) >= 50 ORDER BY avg_stars DESC NULLS LAST, category ASC LIMIT 10
+""")

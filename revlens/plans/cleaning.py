@@ -139,3 +139,78 @@ def dedupe_reviews(review: DataFrame) -> DataFrame:
 def dedupe_tips(tip: DataFrame) -> DataFrame:
     """Each distinct raw tip row once (NULL equals NULL, text compared exactly)."""
     return tip.dropDuplicates()
+
+
+# Reference SQL (DuckDB) for the cleaning rules, used by the tests as an
+# independent statement of what each job returns. The raw tables are views
+# named business, review, users, checkin and tip.
+
+SQL_DATE_RULE = (
+    "CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( .*)?', 's') "
+    "THEN try_strptime(substr(trim({c}), 1, 10), '%Y-%m-%d')::DATE END"
+)
+
+CLEAN_TABLES_CTES = f"""
+clean_reviews AS (
+  SELECT review_id, user_id, business_id, stars, {SQL_DATE_RULE.format(c='date')} AS date,
+         useful, funny, cool
+  FROM review),
+clean_tips AS (
+  SELECT user_id, business_id, {SQL_DATE_RULE.format(c='date')} AS date, compliment_count
+  FROM tip),
+clean_users AS (
+  SELECT user_id, name, review_count, {SQL_DATE_RULE.format(c='member_since')} AS member_since,
+         useful, funny, cool, fans,
+         CASE WHEN elite IS NULL OR trim(elite) = '' THEN []::INTEGER[]
+              ELSE list_transform(regexp_split_to_array(trim(elite), ',\\s*'),
+                                  lambda x: CASE WHEN regexp_full_match(x, '[0-9]+') THEN TRY_CAST(x AS INTEGER) END)
+         END AS elite,
+         average_stars,
+         CASE WHEN friends IS NULL OR friends = 'None' THEN 0
+              ELSE len(regexp_split_to_array(friends, ',\\s*')) END::INTEGER AS friends_count
+  FROM users),
+checkin_counts AS (
+  SELECT business_id,
+         CASE WHEN date IS NULL THEN 0 ELSE len(regexp_split_to_array(date, ',\\s*')) END::INTEGER
+           AS checkin_count
+  FROM checkin),
+clean_businesses AS (
+  SELECT b.business_id, b.name, b.city, b.state, b.stars, b.review_count,
+         CASE WHEN b.is_open IS NULL THEN NULL ELSE b.is_open <> 0 END AS is_open,
+         regexp_split_to_array(b.categories, ',\\s*') AS categories,
+         regexp_replace(regexp_replace(b.attributes['WiFi'], '^u?''', ''), '''$', '') = 'free' AS has_free_wifi,
+         CASE WHEN b.hours IS NULL THEN NULL ELSE map_keys(b.hours) END AS open_days,
+         coalesce(c.checkin_count, 0)::INTEGER AS checkin_count
+  FROM business b LEFT JOIN checkin_counts c ON c.business_id = b.business_id
+  WHERE b.categories IS NOT NULL)
+"""
+
+
+def with_clean_tables(body: str) -> str:
+    """Prefix SQL with the clean-table CTEs; ``body`` may start with more CTEs."""
+    body = body.strip()
+    if body.upper().startswith("SELECT"):
+        return f"WITH {CLEAN_TABLES_CTES}\n{body}"
+    return f"WITH {CLEAN_TABLES_CTES},\n{body}"
+
+
+def sql_round(expr: str, digits: int) -> str:
+    """Half-up rounding in DuckDB that matches Spark's ``round`` on doubles."""
+    return f"round(({expr})::VARCHAR::DECIMAL(38, 20), {digits})::DOUBLE"
+
+
+CLEAN_REVIEWS_SQL = with_clean_tables("SELECT * FROM clean_reviews")
+CLEAN_TIPS_SQL = with_clean_tables("SELECT * FROM clean_tips")
+CLEAN_USERS_SQL = with_clean_tables("SELECT * FROM clean_users")
+CHECKIN_COUNTS_SQL = with_clean_tables("SELECT * FROM checkin_counts")
+CLEAN_BUSINESSES_SQL = with_clean_tables("SELECT * FROM clean_businesses")
+DEDUPE_REVIEWS_SQL = "SELECT DISTINCT * FROM review"
+DEDUPE_TIPS_SQL = "SELECT DISTINCT * FROM tip"
+LOAD_RAW_TABLES_SQL = """
+SELECT 'business' AS table_name, count(*) AS row_count, 10 AS column_count,
+       count(*) FILTER (WHERE business_id IS NULL) AS null_key_rows FROM business
+UNION ALL SELECT 'review', count(*), 8, count(*) FILTER (WHERE review_id IS NULL) FROM review
+UNION ALL SELECT 'users', count(*), 22, count(*) FILTER (WHERE user_id IS NULL) FROM users
+UNION ALL SELECT 'checkin', count(*), 2, count(*) FILTER (WHERE business_id IS NULL) FROM checkin
+UNION ALL SELECT 'tip', count(*), 5, count(*) FILTER (WHERE user_id IS NULL) FROM tip
+"""
