@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.plans import audience, businesses, cleaning, reviewers, trends
+from revlens.plans import activity, audience, businesses, cleaning, profiling, quality, reviewers, trends
 from revlens.plans.cleaning import CleanTables, clean_all
 from revlens.sources.raw import RawTables, load_report, read_raw_table, read_raw_tables, table_path
 
@@ -162,3 +162,104 @@ def popular_categories_of_fan_users(spark: SparkSession, source: str, min_fans:
 
 def top_categories_by_tips(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
     return audience.top_categories_by_tips(clean_tables(spark, source), k=k)
+
+
+# Profiles and data quality
+
+
+def _both_stages(spark: SparkSession, source: str):
+    raw = read_raw_tables(spark, source)
+    return profiling.stage_tables(raw, clean_all(raw))
+
+
+def profile_shape(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.profile_shape(_both_stages(spark, source))
+
+
+def profile_nulls(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.profile_nulls(_both_stages(spark, source))
+
+
+def profile_sample(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.profile_sample(profiling.stage_tables(read_raw_tables(spark, source)))
+
+
+def profile_numeric(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.profile_numeric(_both_stages(spark, source))
+
+
+def profile_before_after(spark: SparkSession, source: str) -> DataFrame:
+    raw = read_raw_tables(spark, source)
+    return profiling.profile_before_after(raw, clean_all(raw))
+
+
+def validate_raw_tables(spark: SparkSession, source: str) -> DataFrame:
+    return quality.validate_raw_tables(read_raw_tables(spark, source))
+
+
+def orphan_reference_report(spark: SparkSession, source: str) -> DataFrame:
+    return quality.orphan_reference_report(read_raw_tables(spark, source))
+
+
+def declared_vs_observed_counts(spark: SparkSession, source: str) -> DataFrame:
+    return quality.declared_vs_observed_counts(read_raw_tables(spark, source))
+
+
+# Catalogue and activity
+
+
+def category_business_counts(spark: SparkSession, source: str) -> DataFrame:
+    return activity.category_business_counts(clean_tables(spark, source))
+
+
+def location_category_rollup(spark: SparkSession, source: str) -> DataFrame:
+    return activity.location_category_rollup(clean_tables(spark, source))
+
+
+def checkin_time_profile(spark: SparkSession, source: str) -> DataFrame:
+    return activity.checkin_time_profile(read_raw_tables(spark, source))
+
+
+def open_days_profile(spark: SparkSession, source: str) -> DataFrame:
+    return activity.open_days_profile(clean_tables(spark, source))
+
+
+def reviewer_tenure_rating(spark: SparkSession, source: str) -> DataFrame:
+    return activity.reviewer_tenure_rating(clean_tables(spark, source))
+
+
+def tip_activity_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return activity.tip_activity_by_month(clean_tables(spark, source))
+
+
+def friend_degree_distribution(spark: SparkSession, source: str) -> DataFrame:
+    return activity.friend_degree_distribution(read_raw_tables(spark, source))
+
+
+def elite_members_per_year(spark: SparkSession, source: str) -> DataFrame:
+    return activity.elite_members_per_year(clean_tables(spark, source))
+
+
+def monthly_review_kpis(spark: SparkSession, source: str) -> DataFrame:
+    return activity.monthly_review_kpis(clean_tables(spark, source))
+
+
+def reviewer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    return activity.reviewer_cohort_retention(clean_tables(spark, source))
+
+
+def business_star_histogram(spark: SparkSession, source: str) -> DataFrame:
+    return activity.business_star_histogram(clean_tables(spark, source))
+
+
+def business_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    raw = read_raw_tables(spark, source)
+    return activity.business_scorecard(clean_all(raw), cleaning.checkin_counts(raw.checkin))
+
+
+def user_activity_summary(spark: SparkSession, source: str) -> DataFrame:
+    return activity.user_activity_summary(clean_tables(spark, source))
+
+
+def stratified_review_sample(spark: SparkSession, source: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return activity.stratified_review_sample(read_raw_tables(spark, source), fraction=fraction, seed=seed)
