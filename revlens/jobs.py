@@ -8,10 +8,25 @@ unless given an output location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
 
-from revlens.plans import activity, audience, businesses, cleaning, profiling, quality, reviewers, trends
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revlens.plans import (
+    activity,
+    audience,
+    businesses,
+    cleaning,
+    export,
+    profiling,
+    quality,
+    reviewers,
+    sketches,
+    trends,
+)
 from revlens.plans.cleaning import CleanTables, clean_all
+from revlens.session import work_path
 from revlens.sources.raw import RawTables, load_report, read_raw_table, read_raw_tables, table_path
 
 
@@ -263,3 +278,59 @@ def user_activity_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def stratified_review_sample(spark: SparkSession, source: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     return activity.stratified_review_sample(read_raw_tables(spark, source), fraction=fraction, seed=seed)
+
+
+# Stored outputs: clean tables, CSV reports and the full run. Without an
+# explicit output root they write under the session's checkpoint folder, in a
+# folder named for the job and its input, so a rerun resumes or replaces the
+# same output.
+
+
+def _output_root(spark: SparkSession, job: str, source: str, output_root: str | None) -> str:
+    if output_root:
+        return output_root.rstrip("/")
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, job, key)
+
+
+def build_clean_tables(spark: SparkSession, source: str, output_root: str | None = None) -> DataFrame:
+    root = _output_root(spark, "clean_tables", source, output_root)
+    return export.build_clean_tables(spark, read_raw_tables(spark, source), root)
+
+
+def write_csv_report(
+    spark: SparkSession,
+    source: str,
+    analysis: str = "top3_restaurants_per_state",
+    output_root: str | None = None,
+    single_file: bool = False,
+) -> DataFrame:
+    """Write one standard analysis as CSV; returns (analysis, rows read back)."""
+    root = _output_root(spark, "csv_reports", source, output_root)
+    back = export.write_csv_report(spark, clean_tables(spark, source), analysis, root, single_file=single_file)
+    return back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(analysis).alias("analysis"), "row_count")
+
+
+def export_reports(spark: SparkSession, source: str, output_root: str | None = None) -> DataFrame:
+    root = _output_root(spark, "export_reports", source, output_root)
+    export.build_clean_tables(spark, read_raw_tables(spark, source), f"{root}/clean")
+    return export.export_reports(spark, f"{root}/clean", f"{root}/reports")
+
+
+def full_batch_run(spark: SparkSession, source: str, output_root: str | None = None) -> DataFrame:
+    return export.full_batch_run(spark, source, _output_root(spark, "full_batch_run", source, output_root))
+
+
+# Sketches
+
+
+def approx_distinct_reviewers_per_city(spark: SparkSession, source: str) -> DataFrame:
+    return sketches.approx_distinct_reviewers_per_city(read_raw_tables(spark, source))
+
+
+def approx_declared_count_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    return sketches.approx_declared_count_quantiles(read_raw_tables(spark, source))
+
+
+def heavy_hitter_businesses(spark: SparkSession, source: str, k: int = 100) -> DataFrame:
+    return sketches.heavy_hitter_businesses(read_raw_tables(spark, source), k=k)
