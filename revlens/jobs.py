@@ -27,6 +27,7 @@ from revlens.plans import (
 )
 from revlens.plans.cleaning import CleanTables, clean_all
 from revlens.session import work_path
+from revlens.streaming import reviews as streams
 from revlens.sources.raw import RawTables, load_report, read_raw_table, read_raw_tables, table_path
 
 
@@ -334,3 +335,33 @@ def approx_declared_count_quantiles(spark: SparkSession, source: str) -> DataFra
 
 def heavy_hitter_businesses(spark: SparkSession, source: str, k: int = 100) -> DataFrame:
     return sketches.heavy_hitter_businesses(read_raw_tables(spark, source), k=k)
+
+
+# Streams over the raw files of a folder. Output tables and checkpoints live
+# under the checkpoint folder, keyed by job and input, so a rerun resumes
+# from the recorded progress.
+
+
+def _stream_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
+    root = _output_root(spark, f"streams/{job}", source, None)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def review_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "review_stream_ingest", source)
+    return streams.review_stream_ingest(spark, source, table, ckpt)
+
+
+def streaming_daily_business_reviews(spark: SparkSession, source: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "streaming_daily_business_reviews", source)
+    return streams.streaming_daily_business_reviews(spark, source, table, ckpt)
+
+
+def streaming_business_rating_state(spark: SparkSession, source: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "streaming_business_rating_state", source)
+    return streams.streaming_business_rating_state(spark, source, table, ckpt)
+
+
+def streaming_tip_counts(spark: SparkSession, source: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "streaming_tip_counts", source)
+    return streams.streaming_tip_counts(spark, source, table, ckpt)

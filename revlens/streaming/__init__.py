@@ -1,0 +1 @@
+"""Structured Streaming jobs and the merge-by-key sink they share."""
