@@ -19,6 +19,7 @@ from revlens.plans import (
     businesses,
     cleaning,
     export,
+    friends,
     profiling,
     quality,
     reviewers,
@@ -365,3 +366,18 @@ def streaming_business_rating_state(spark: SparkSession, source: str) -> DataFra
 def streaming_tip_counts(spark: SparkSession, source: str) -> DataFrame:
     table, ckpt = _stream_paths(spark, "streaming_tip_counts", source)
     return streams.streaming_tip_counts(spark, source, table, ckpt)
+
+
+# Friendship graph
+
+
+def friend_graph_components(spark: SparkSession, source: str) -> DataFrame:
+    return friends.friend_graph_components(read_raw_tables(spark, source))
+
+
+def friend_influence_rank(spark: SparkSession, source: str) -> DataFrame:
+    return friends.friend_influence_rank(read_raw_tables(spark, source))
+
+
+def friend_triangle_counts(spark: SparkSession, source: str) -> DataFrame:
+    return friends.friend_triangle_counts(read_raw_tables(spark, source))
