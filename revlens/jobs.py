@@ -20,6 +20,7 @@ from revlens.plans import (
     cleaning,
     export,
     friends,
+    models,
     profiling,
     quality,
     reviewers,
@@ -381,3 +382,16 @@ def friend_influence_rank(spark: SparkSession, source: str) -> DataFrame:
 
 def friend_triangle_counts(spark: SparkSession, source: str) -> DataFrame:
     return friends.friend_triangle_counts(read_raw_tables(spark, source))
+
+
+# Models
+
+
+def rating_prediction(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
+    path = model_path or f"{_output_root(spark, 'models/rating_prediction', source, None)}"
+    return models.rating_prediction(spark, read_raw_tables(spark, source), path)
+
+
+def open_status_classifier(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
+    path = model_path or f"{_output_root(spark, 'models/open_status_classifier', source, None)}"
+    return models.open_status_classifier(spark, read_raw_tables(spark, source), path)
