@@ -42,14 +42,16 @@ def merge_by_key(
     updates: DataFrame,
     keys: Sequence[str],
     buckets: int = 64,
+    bucket_keys: Sequence[str] | None = None,
 ) -> None:
     """Insert or replace ``updates`` rows in the table at ``path`` by ``keys``.
 
     ``updates`` must hold at most one row per key. Key columns are compared
-    null-safely.
+    null-safely. ``bucket_keys`` (default ``keys``) chooses the columns that
+    place a row in its bucket; they must be fixed for a given key.
     """
     schema = updates.schema
-    staged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
+    staged = updates.withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets))
     stored = read_stored(spark, path, schema)
     if stored is None:
         merged = staged
