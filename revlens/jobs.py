@@ -21,6 +21,7 @@ from revlens.plans import (
     export,
     friends,
     models,
+    pairs,
     profiling,
     quality,
     reviewers,
@@ -31,6 +32,7 @@ from revlens.plans.cleaning import CleanTables, clean_all
 from revlens.session import work_path
 from revlens.streaming import reviews as streams
 from revlens.sources.raw import RawTables, load_report, read_raw_table, read_raw_tables, table_path
+from revlens.sources.sinks import write_table
 
 
 def raw_tables(spark: SparkSession, source: str, fmt: str = "parquet") -> RawTables:
@@ -49,8 +51,15 @@ def _raw(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def load_raw_tables(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    """Row, column and NULL-key counts of the five raw tables as read."""
-    return load_report(read_raw_tables(spark, source, fmt))
+    """Row, column and NULL-key counts of the five raw tables as read.
+
+    The typed tables are also registered as temporary views named after the
+    tables, for SQL and later jobs in the same session.
+    """
+    raw = read_raw_tables(spark, source, fmt)
+    for name, df in raw.items():
+        df.createOrReplaceTempView(name)
+    return load_report(raw)
 
 
 def clean_reviews(spark: SparkSession, source: str) -> DataFrame:
@@ -73,12 +82,21 @@ def clean_businesses(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.clean_businesses(_raw(spark, source, "business"), _raw(spark, source, "checkin"))
 
 
-def dedupe_reviews(spark: SparkSession, source: str) -> DataFrame:
-    return cleaning.dedupe_reviews(_raw(spark, source, "review"))
+def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
 
+def dedupe_reviews(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write one row per review id and return the written table."""
+    path = _output_root(spark, "dedupe_reviews", source, output)
+    return _stored(spark, cleaning.dedupe_reviews(_raw(spark, source, "review")), path)
 
-def dedupe_tips(spark: SparkSession, source: str) -> DataFrame:
-    return cleaning.dedupe_tips(_raw(spark, source, "tip"))
+
+def dedupe_tips(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write each distinct tip row once and return the written table."""
+    path = _output_root(spark, "dedupe_tips", source, output)
+    return _stored(spark, cleaning.dedupe_tips(_raw(spark, source, "tip")), path)
 
 
 # Standard reports
@@ -211,8 +229,19 @@ def profile_before_after(spark: SparkSession, source: str) -> DataFrame:
     return profiling.profile_before_after(raw, clean_all(raw))
 
 
-def validate_raw_tables(spark: SparkSession, source: str) -> DataFrame:
-    return quality.validate_raw_tables(read_raw_tables(spark, source))
+def validate_raw_tables(spark: SparkSession, source: str, output_root: str | None = None) -> DataFrame:
+    """Violation counts per table and rule.
+
+    Offending rows, tagged with table and rule, are written to a quarantine
+    table, and each table's rows that break no rule are written unchanged
+    beside it.
+    """
+    raw = read_raw_tables(spark, source)
+    root = _output_root(spark, "validate_raw_tables", source, output_root)
+    write_table(quality.quarantine_rows(raw), f"{root}/quarantine")
+    for name in quality.TABLE_RULES:
+        write_table(quality.passing_rows(raw, name), f"{root}/passed/{name}")
+    return quality.validate_raw_tables(raw)
 
 
 def orphan_reference_report(spark: SparkSession, source: str) -> DataFrame:
@@ -270,9 +299,12 @@ def business_star_histogram(spark: SparkSession, source: str) -> DataFrame:
     return activity.business_star_histogram(clean_tables(spark, source))
 
 
-def business_scorecard(spark: SparkSession, source: str) -> DataFrame:
+def business_scorecard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write the scorecard range-partitioned and sorted by business id; return the stored table."""
     raw = read_raw_tables(spark, source)
-    return activity.business_scorecard(clean_all(raw), cleaning.checkin_counts(raw.checkin))
+    card = activity.business_scorecard(clean_all(raw), cleaning.checkin_counts(raw.checkin))
+    path = _output_root(spark, "business_scorecard", source, output)
+    return _stored(spark, activity.keyed_by_business(card), path)
 
 
 def user_activity_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -395,3 +427,7 @@ def rating_prediction(spark: SparkSession, source: str, model_path: str | None =
 def open_status_classifier(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
     path = model_path or f"{_output_root(spark, 'models/open_status_classifier', source, None)}"
     return models.open_status_classifier(spark, read_raw_tables(spark, source), path)
+
+
+def co_reviewed_business_pairs(spark: SparkSession, source: str, min_shared: int = 5) -> DataFrame:
+    return pairs.co_reviewed_business_pairs(clean_tables(spark, source), min_shared=min_shared)

@@ -294,6 +294,12 @@ def business_scorecard(clean: CleanTables, checkins: DataFrame) -> DataFrame:
     return scorecard_rows(base, reviews, tips, visits)
 
 
+def keyed_by_business(card: DataFrame) -> DataFrame:
+    """Rows range-partitioned and sorted by ``business_id``, so stored files carry
+    disjoint key ranges and a lookup by id reads one file's row groups."""
+    return card.repartitionByRange("business_id").sortWithinPartitions("business_id")
+
+
 def scorecard_rows(base: DataFrame, reviews: DataFrame, tips: DataFrame, visits: DataFrame) -> DataFrame:
     """Join the per-business parts of the scorecard and fill zeros."""
     return (

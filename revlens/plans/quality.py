@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import calendar_date
+from revlens.plans.cleaning import SQL_DATE_RULE
 from revlens.sources.raw import RawTables
 
 # Rules that apply to each raw table, in report order.
@@ -224,3 +225,46 @@ UNION ALL
 SELECT 'user', du.user_id, declared, coalesce(ou.n, 0)::BIGINT, (declared - coalesce(ou.n, 0))::BIGINT
 FROM du LEFT JOIN ou ON ou.user_id = du.user_id
 """
+
+_SQL_BAD_DATE = "({c} IS NOT NULL AND ({rule}) IS NULL)"
+
+
+def _rule_sql(table: str, date_col: str | None) -> str:
+    key = {"business": "business_id", "review": "review_id", "users": "user_id", "checkin": "business_id", "tip": "user_id"}[table]
+    parts = [f"SELECT '{table}' AS table_name, 'null_key' AS rule, count(*) FILTER (WHERE {key} IS NULL) AS violations FROM {table}"]
+    if "duplicate_key" in TABLE_RULES[table]:
+        parts.append(
+            f"SELECT '{table}', 'duplicate_key', coalesce(sum(c - 1), 0) "
+            f"FROM (SELECT count(*) AS c FROM {table} WHERE {key} IS NOT NULL GROUP BY {key})"
+        )
+    if date_col:
+        rule = SQL_DATE_RULE.format(c=date_col)
+        parts.append(f"SELECT '{table}', 'bad_date', count(*) FILTER (WHERE {_SQL_BAD_DATE.format(c=date_col, rule=rule)}) FROM {table}")
+        parts.append(f"SELECT '{table}', 'missing_date', count(*) FILTER (WHERE {date_col} IS NULL) FROM {table}")
+    if "stars_out_of_range" in TABLE_RULES[table]:
+        parts.append(
+            f"SELECT '{table}', 'stars_out_of_range', count(*) FILTER "
+            f"(WHERE stars IS NULL OR stars < 1.0 OR stars > 5.0 OR isnan(stars)) FROM {table}"
+        )
+    if "negative_votes" in TABLE_RULES[table]:
+        parts.append(
+            f"SELECT '{table}', 'negative_votes', count(*) FILTER "
+            f"(WHERE coalesce(useful < 0, false) OR coalesce(funny < 0, false) OR coalesce(cool < 0, false)) FROM {table}"
+        )
+    if "unknown_business" in TABLE_RULES[table]:
+        parts.append(
+            f"SELECT '{table}', 'unknown_business', count(*) FROM {table} t "
+            f"LEFT JOIN (SELECT DISTINCT business_id FROM business WHERE business_id IS NOT NULL) k "
+            f"ON k.business_id = t.business_id WHERE k.business_id IS NULL"
+        )
+        parts.append(
+            f"SELECT '{table}', 'unknown_user', count(*) FROM {table} t "
+            f"LEFT JOIN (SELECT DISTINCT user_id FROM users WHERE user_id IS NOT NULL) k "
+            f"ON k.user_id = t.user_id WHERE k.user_id IS NULL"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+VALIDATE_RAW_TABLES_SQL = "\nUNION ALL ".join(
+    _rule_sql(t, DATE_COLUMN.get(t)) for t in ("business", "review", "users", "checkin", "tip")
+)
