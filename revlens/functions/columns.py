@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 # with a comma followed by any amount of white space.
 LIST_SEPARATOR = r",\s*"
 
-# A calendar date in the raw text: yyyy-MM-dd alone or followed by a space and
-# anything (usually the time of day, which is dropped).
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( .*)?$"
+# The first ten characters of a dated value: yyyy-MM-dd.
+_DATE_HEAD = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,13 +28,16 @@ def calendar_date(c: Column | str) -> Column:
 
     The text is trimmed; it must be a valid ``yyyy-MM-dd`` date, alone or
     followed by a space and more text. Impossible dates (2019-02-30), other
-    layouts (07/08/2019), junk and NULL give NULL.
+    layouts (07/08/2019), junk and NULL give NULL. The layout is checked on
+    the first ten characters only and the date itself by Spark's own
+    string-to-date cast, both cheap and code-generated.
     """
     text = F.trim(_col(c))
-    return F.when(
-        F.regexp_like(text, F.lit("(?s)" + _DATE_TEXT)),
-        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
+    head = F.substring(text, 1, 10)
+    dated = F.regexp_like(head, F.lit(_DATE_HEAD)) & (
+        (F.length(text) == 10) | (F.substring(text, 11, 1) == F.lit(" "))
     )
+    return F.when(dated, head.try_cast("date"))
 
 
 def split_list(c: Column | str) -> Column:

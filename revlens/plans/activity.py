@@ -21,10 +21,6 @@ def distinct_reviews(review: DataFrame) -> DataFrame:
     return review.dropDuplicates(["review_id"])
 
 
-def _month(c: str = "date") -> F.Column:
-    return F.date_format(F.col(c), "yyyy-MM")
-
-
 def category_business_counts(clean: CleanTables) -> DataFrame:
     """Businesses, open businesses and reviews per normalised category.
 
@@ -144,7 +140,7 @@ def tip_activity_by_month(clean: CleanTables) -> DataFrame:
     """Tips, tippers, tipped businesses and compliments per month, with distinct reviews."""
     tips = (
         clean.tip.where(F.col("date").isNotNull())
-        .groupBy(_month().alias("year_month"))
+        .groupBy(F.trunc("date", "month").alias("_m"))
         .agg(
             F.count(F.lit(1)).alias("tips"),
             F.count_distinct("user_id").alias("tippers"),
@@ -154,12 +150,12 @@ def tip_activity_by_month(clean: CleanTables) -> DataFrame:
     )
     reviews = (
         clean.review.where(F.col("date").isNotNull())
-        .groupBy(_month().alias("year_month"))
+        .groupBy(F.trunc("date", "month").alias("_m"))
         .agg(F.count_distinct("review_id").alias("reviews"))
     )
-    joined = tips.join(reviews, "year_month", "full")
+    joined = tips.join(reviews, "_m", "full")
     return joined.select(
-        "year_month",
+        F.date_format("_m", "yyyy-MM").alias("year_month"),
         *[
             F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
             for c in ("tips", "tippers", "tipped_businesses", "compliments", "reviews")
@@ -215,8 +211,10 @@ def elite_members_per_year(clean: CleanTables) -> DataFrame:
 
 def monthly_review_kpis(clean: CleanTables) -> DataFrame:
     """Per month: distinct reviews, reviewers, businesses, mean stars and new reviewers."""
-    dated = distinct_reviews(clean.review.where(F.col("date").isNotNull())).withColumn("year_month", _month())
-    kpis = dated.groupBy("year_month").agg(
+    dated = distinct_reviews(clean.review.where(F.col("date").isNotNull())).withColumn(
+        "_m", F.trunc("date", "month")
+    )
+    kpis = dated.groupBy("_m").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_distinct("user_id").alias("reviewers"),
         F.count_distinct("business_id").alias("businesses"),
@@ -224,12 +222,12 @@ def monthly_review_kpis(clean: CleanTables) -> DataFrame:
     )
     first = (
         dated.groupBy("user_id")
-        .agg(F.min("date").alias("_first"))
-        .groupBy(_month("_first").alias("year_month"))
+        .agg(F.min("_m").alias("_m"))
+        .groupBy("_m")
         .agg(F.count(F.lit(1)).alias("new_reviewers"))
     )
-    return kpis.join(first, "year_month", "left").select(
-        "year_month",
+    return kpis.join(first, "_m", "left").select(
+        F.date_format("_m", "yyyy-MM").alias("year_month"),
         "reviews",
         "reviewers",
         "businesses",

@@ -51,7 +51,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a shared folder; jobs write their tables and checkpoints there"
         )
     root = tempfile.mkdtemp(prefix="run-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
