@@ -8,7 +8,7 @@ runs over distinct ids, and the hot business or member is one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import calendar_date
@@ -47,11 +47,19 @@ def _flag_rows(raw: RawTables, name: str) -> DataFrame:
     out = df
     flags: dict[str, F.Column] = {"null_key": F.col(key).isNull()}
     if "duplicate_key" in rules:
-        # Copies are numbered within their key; every row after the first breaks
-        # the rule. Keys are near-unique, so the key partitioning is not skewed.
-        w = Window.partitionBy(key).orderBy(*[F.col(c) for c in df.columns if c not in ("attributes", "hours")])
-        out = out.withColumn("_dup_no", F.when(F.col(key).isNotNull(), F.row_number().over(w)))
-        flags["duplicate_key"] = F.coalesce(F.col("_dup_no") > 1, F.lit(False))
+        # Each row gets a position id; the first row of a key is the one with the
+        # smallest id, found by a grouped min (combined map-side) and joined
+        # back, so even a key with a large share of rows is never one task's
+        # work. The ids depend only on the scan's files and row order, so both
+        # uses of them agree.
+        out = out.withColumn("_row_id", F.monotonically_increasing_id())
+        firsts = (
+            out.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.min("_row_id").alias("_first_id"))
+        )
+        out = out.join(firsts, key, "left")
+        flags["duplicate_key"] = F.coalesce(F.col("_row_id") != F.col("_first_id"), F.lit(False))
     if name in DATE_COLUMN:
         c = F.col(DATE_COLUMN[name])
         flags["bad_date"] = c.isNotNull() & calendar_date(c).isNull()
