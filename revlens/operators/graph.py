@@ -1,18 +1,34 @@
 """Graph operators on edge DataFrames: components, stationary rank, triangles.
 
 Graphs are a node DataFrame (``id``) and an undirected edge DataFrame with
-both directions present (``src``, ``dst``). Iterative operators cut their
-lineage with a reliable ``checkpoint`` into the session's checkpoint folder
-every round, so a lost executor costs one round, not the whole history.
+both directions present (``src``, ``dst``). Iterative operators keep each
+round's state persisted and cut the lineage with a reliable ``checkpoint``
+into the session's checkpoint folder every few rounds, so a lost executor
+costs at most those rounds, not the whole history.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.session import ensure_checkpoint_dir
 
+CHECKPOINT_EVERY = 5
+
+
+def _keep(df: DataFrame, round_no: int, previous: DataFrame | None) -> DataFrame:
+    """Materialise a round's state: checkpoint every few rounds, else persist."""
+    if round_no % CHECKPOINT_EVERY == 0:
+        kept = df.checkpoint(eager=True)
+    else:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+    if previous is not None:
+        previous.unpersist()
+    return kept
+
 
 def undirected_edges(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Both directions of each (a, b) pair whose ends are nodes; self-links dropped."""
@@ -38,20 +54,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         offered = (
             edges.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("label").alias("_offer"))
         )
-        updated = (
-            labels.join(offered, "id", "left")
-            .select(
+        updated = _keep(
+            labels.join(offered, "id", "left").select(
                 "id",
                 F.least("label", F.coalesce("_offer", "label")).alias("label"),
                 (F.col("_offer") < F.col("label")).alias("_moved"),
-            )
-            .checkpoint(eager=True)
+            ),
+            round_no,
+            labels,
         )
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.select("id", "label")
@@ -92,7 +108,7 @@ def stationary_rank(
         .checkpoint(eager=True)
     )
     threshold = tolerance * (1.0 - damping) / n
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         dangling = state.where("_dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
         received = (
             weighted.join(state.select(F.col("id").alias("src"), "score"), "src")
@@ -100,15 +116,15 @@ def stationary_rank(
             .agg(F.sum(F.col("score") * F.col("_w")).alias("_in"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        nxt = (
-            state.join(received, "id", "left")
-            .select(
+        nxt = _keep(
+            state.join(received, "id", "left").select(
                 "id",
                 "_dangling",
                 (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
                 F.col("score").alias("_prev"),
-            )
-            .checkpoint(eager=True)
+            ),
+            round_no,
+            state,
         )
         change = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_prev")))).first()[0]
         state = nxt.select("id", "_dangling", "score")
