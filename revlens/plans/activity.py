@@ -385,7 +385,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests to check the
+# The same answer in DuckDB SQL over the raw tables, used by the tests to check the
 # jobs independently.
 
 CATEGORY_BUSINESS_COUNTS_SQL = with_clean_tables("""

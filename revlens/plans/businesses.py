@@ -164,7 +164,7 @@ def top10_categories_by_avg_rating(clean: CleanTables, min_businesses: int = 50,
     return top_k(per_category, [F.col("avg_stars").desc(), F.col("category").asc()], k)
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests to check the
+# The same answer in DuckDB SQL over the raw tables, used by the tests to check the
 # reports independently.
 
 TOP3_RESTAURANTS_PER_STATE_SQL = with_clean_tables("""

@@ -141,7 +141,7 @@ def dedupe_tips(tip: DataFrame) -> DataFrame:
     return tip.dropDuplicates()
 
 
-# Reference SQL (DuckDB) for the cleaning rules, used by the tests as an
+# The same answer in DuckDB SQL for the cleaning rules, used by the tests as an
 # independent statement of what each job returns. The raw tables are views
 # named business, review, users, checkin and tip.
 

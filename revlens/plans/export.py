@@ -221,7 +221,7 @@ def full_batch_run(spark: SparkSession, source: str, output_root: str, fmt: str
     return _manifest(spark, done, names=("step", "row_count"))
 
 
-# Reference SQL (DuckDB) for the stored clean table sizes.
+# The same answer in DuckDB SQL for the stored clean table sizes.
 
 BUILD_CLEAN_TABLES_SQL = """
 SELECT 'review' AS table_name, count(*) AS row_count FROM review

@@ -79,7 +79,7 @@ def co_reviewed_business_pairs(clean: CleanTables, min_shared: int = 5) -> DataF
     )
 
 
-# Reference SQL (DuckDB): the direct self-join, fine for small test tables.
+# The same answer in DuckDB SQL: the direct self-join, fine for small test tables.
 
 CO_REVIEWED_BUSINESS_PAIRS_SQL = """
 WITH m AS (SELECT DISTINCT business_id, user_id FROM review),

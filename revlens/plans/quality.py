@@ -1,6 +1,6 @@
 """Data-quality jobs: rule checks with quarantine, broken references, declared counts.
 
-Reference checks never broadcast a dimension: the id lists of business and
+Checks of broken references never broadcast a dimension: the id lists of business and
 users grow with the data. Reviews and tips are first reduced to one row per
 referenced id (with its row count), so the join that finds broken references
 runs over distinct ids, and the hot business or member is one row.
@@ -196,7 +196,7 @@ def declared_vs_observed_counts(raw: RawTables) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests to check the
+# The same answer in DuckDB SQL over the raw tables, used by the tests to check the
 # jobs independently.
 
 ORPHAN_REFERENCE_REPORT_SQL = """

@@ -78,7 +78,7 @@ def heavy_hitter_businesses(raw: RawTables, k: int = 100) -> DataFrame:
     return top_k(counts, [F.col("est_reviews").desc(), F.col("business_id").asc()], k)
 
 
-# Reference SQL (DuckDB): exact counts, which the one-pass report reproduces.
+# The same answer in DuckDB SQL: exact counts, which the one-pass report reproduces.
 
 HEAVY_HITTER_BUSINESSES_SQL = """
 SELECT business_id, count(*) AS est_reviews FROM review GROUP BY business_id

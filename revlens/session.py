@@ -12,9 +12,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "revlens", **conf: str) -> SparkSession:
-    """A session with settings that suit these jobs (AQE on, UTC, no UI).
+    """A session with settings that suit these jobs.
 
-    On a cluster, pass the cluster's master and leave partition sizing to AQE.
+    AQE with skew-join splitting is on, times are UTC, the web UI is off,
+    and streaming state lives in RocksDB (the deduplication state of the
+    review streams grows with the number of distinct reviews). On a cluster,
+    pass the cluster's master and leave partition sizing to AQE.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -24,6 +27,10 @@ def build_session(master: str = "local[*]", app_name: str = "revlens", **conf: s
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)

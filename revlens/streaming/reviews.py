@@ -161,7 +161,7 @@ def streaming_tip_counts(
     return stored_table(spark, table_path, monthly.schema)
 
 
-# Reference SQL (DuckDB): each stream's final table equals a batch aggregate
+# The same answer in DuckDB SQL: each stream's final table equals a batch aggregate
 # over the whole input.
 
 REVIEW_STREAM_INGEST_SQL = with_clean_tables("SELECT * FROM clean_reviews")

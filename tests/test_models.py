@@ -1,4 +1,4 @@
-"""Model jobs judged on held-out rows, as their reports promise."""
+"""Model jobs measured on held-out rows, as their reports promise."""
 
 import numpy as np
 from pyspark.sql import functions as F
