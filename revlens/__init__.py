@@ -7,4 +7,8 @@ Every job is a lazy DataFrame function built from Spark built-ins, so the
 same code runs on a laptop session or a large cluster.
 """
 
-__all__ = ["jobs"]
+__all__ = ["__version__", "jobs"]
+
+# Part of the default output folders of stored jobs: a rerun resumes only
+# outputs written by the same version, never a stale layout or checkpoint.
+__version__ = "0.1.0"

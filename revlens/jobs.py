@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 
+from revlens import __version__
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -324,7 +326,7 @@ def stratified_review_sample(spark: SparkSession, source: str, fraction: float =
 def _output_root(spark: SparkSession, job: str, source: str, output_root: str | None) -> str:
     if output_root:
         return output_root.rstrip("/")
-    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{__version__}:{source.rstrip('/')}".encode()).hexdigest()[:12]
     return work_path(spark, job, key)
 
 
