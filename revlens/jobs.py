@@ -313,6 +313,14 @@ def user_activity_summary(spark: SparkSession, source: str) -> DataFrame:
     return activity.user_activity_summary(clean_tables(spark, source))
 
 
+def business_review_velocity(spark: SparkSession, source: str) -> DataFrame:
+    return activity.business_review_velocity(clean_tables(spark, source))
+
+
+def category_rating_by_year(spark: SparkSession, source: str) -> DataFrame:
+    return activity.category_rating_by_year(clean_tables(spark, source))
+
+
 def stratified_review_sample(spark: SparkSession, source: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     return activity.stratified_review_sample(read_raw_tables(spark, source), fraction=fraction, seed=seed)
 

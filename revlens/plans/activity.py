@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import LIST_SEPARATOR, normalise_tag, split_list
-from revlens.plans.cleaning import CleanTables, calendar_date, checkin_counts, with_clean_tables
+from revlens.plans.cleaning import CleanTables, calendar_date, checkin_counts, sql_round, with_clean_tables
 from revlens.sources.raw import RawTables
 
 
@@ -385,6 +385,67 @@ __all__ = [
 ]
 
 
+
+def business_review_velocity(clean: CleanTables) -> DataFrame:
+    """Distinct reviews per business in trailing windows, and the yearly change.
+
+    Windows end at the latest review date in the data (``as_of``): the last
+    30, 90 and 365 days, and the 365 days before those. ``change_pct`` is the
+    percent change of the last year over the year before, rounded half up
+    to 2, NULL when the year before has none. One row per distinct clean
+    business, zeros where nothing falls in a window.
+    """
+    dated = distinct_reviews(clean.review.where(F.col("date").isNotNull()))
+    # The latest date is one scalar, used as a literal.
+    as_of = dated.agg(F.max("date")).first()[0]
+    end = F.lit(as_of).cast("date")
+    age = F.datediff(end, F.col("date"))
+    recent = dated.where(age < 730).groupBy("business_id").agg(
+        F.count_if(age < 30).alias("reviews_30d"),
+        F.count_if(age < 90).alias("reviews_90d"),
+        F.count_if(age < 365).alias("reviews_365d"),
+        F.count_if(age >= 365).alias("prior_365d"),
+    )
+    counts = ("reviews_30d", "reviews_90d", "reviews_365d", "prior_365d")
+    out = (
+        clean.business.select("business_id")
+        .distinct()
+        .join(recent, "business_id", "left")
+        .select("business_id", end.alias("as_of"), *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+    )
+    change = F.try_divide(F.col("reviews_365d") - F.col("prior_365d"), F.col("prior_365d")) * F.lit(100.0)
+    return out.withColumn("change_pct", F.round(F.when(F.col("prior_365d") > 0, change), 2))
+
+
+def category_rating_by_year(clean: CleanTables) -> DataFrame:
+    """Distinct dated reviews and mean stars per normalised category and year.
+
+    A business counts once per normalised category (trimmed, lower-cased,
+    empty names dropped); reviews are reduced to (business, year) figures
+    before they meet the categories.
+    """
+    tags = (
+        clean.business.select(
+            "business_id", F.explode(F.array_distinct(F.transform("categories", normalise_tag))).alias("category")
+        )
+        .where(F.col("category") != "")
+        .distinct()
+    )
+    yearly = (
+        distinct_reviews(clean.review.where(F.col("date").isNotNull()))
+        .groupBy("business_id", F.year("date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("stars").alias("_s"), F.count("stars").alias("_c"))
+    )
+    return (
+        tags.join(yearly, "business_id")
+        .groupBy("category", "year")
+        .agg(
+            F.sum("_n").cast("long").alias("reviews"),
+            F.try_divide(F.sum("_s"), F.sum("_c")).cast("double").alias("avg_stars"),
+        )
+        .select("category", F.col("year").cast("int"), "reviews", "avg_stars")
+    )
+
 # The same answer in DuckDB SQL over the raw tables, used by the tests to check the
 # jobs independently.
 
@@ -520,3 +581,26 @@ SELECT ids.user_id, k.user_id IS NOT NULL AS known, coalesce(r.reviews, 0)::BIGI
 FROM ids LEFT JOIN r ON r.user_id = ids.user_id LEFT JOIN t ON t.user_id = ids.user_id
 LEFT JOIN k ON k.user_id = ids.user_id
 """)
+
+BUSINESS_REVIEW_VELOCITY_SQL = with_clean_tables(f"""
+d AS (SELECT DISTINCT * FROM clean_reviews WHERE date IS NOT NULL),
+a AS (SELECT max(date) AS as_of FROM d),
+r AS (SELECT d.business_id, count(*) FILTER (WHERE a.as_of - d.date < 30) AS r30,
+             count(*) FILTER (WHERE a.as_of - d.date < 90) AS r90,
+             count(*) FILTER (WHERE a.as_of - d.date < 365) AS r365,
+             count(*) FILTER (WHERE a.as_of - d.date >= 365 AND a.as_of - d.date < 730) AS p365
+      FROM d, a GROUP BY d.business_id),
+b AS (SELECT DISTINCT business_id FROM clean_businesses)
+SELECT b.business_id, a.as_of, coalesce(r30, 0)::BIGINT AS reviews_30d, coalesce(r90, 0)::BIGINT AS reviews_90d,
+       coalesce(r365, 0)::BIGINT AS reviews_365d, coalesce(p365, 0)::BIGINT AS prior_365d,
+       CASE WHEN coalesce(p365, 0) > 0 THEN {sql_round('(coalesce(r365, 0) - p365) / p365 * 100', 2)} END AS change_pct
+FROM b CROSS JOIN a LEFT JOIN r ON r.business_id = b.business_id
+""")
+
+CATEGORY_RATING_BY_YEAR_SQL = with_clean_tables("""
+t AS (SELECT DISTINCT business_id, lower(trim(c)) AS category
+      FROM (SELECT business_id, unnest(categories) AS c FROM clean_businesses) WHERE lower(trim(c)) <> ''),
+d AS (SELECT DISTINCT * FROM clean_reviews WHERE date IS NOT NULL)
+SELECT t.category, year(d.date)::INTEGER AS year, count(*) AS reviews, avg(d.stars) AS avg_stars
+FROM t JOIN d ON d.business_id = t.business_id GROUP BY 1, 2
+""")
