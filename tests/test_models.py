@@ -1,6 +1,5 @@
 """Model jobs measured on held-out rows, as their reports promise."""
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from revlens import jobs
