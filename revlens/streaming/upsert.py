@@ -36,6 +36,19 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return df
 
 
+def _layout_buckets(spark: SparkSession, path: str, buckets: int) -> int:
+    """The bucket count the table at ``path`` was created with (recorded on first write)."""
+    marker = f"{path.rstrip('/')}_layout"
+    try:
+        row = spark.read.schema("buckets INT").json(marker).first()
+    except AnalysisException:
+        row = None
+    if row is not None and row[0]:
+        return int(row[0])
+    spark.createDataFrame([(buckets,)], "buckets INT").coalesce(1).write.mode("overwrite").json(marker)
+    return buckets
+
+
 def merge_by_key(
     spark: SparkSession,
     path: str,
@@ -48,9 +61,12 @@ def merge_by_key(
 
     ``updates`` must hold at most one row per key. Key columns are compared
     null-safely. ``bucket_keys`` (default ``keys``) chooses the columns that
-    place a row in its bucket; they must be fixed for a given key.
+    place a row in its bucket; they must be fixed for a given key. A table
+    keeps the bucket count it was created with, whatever ``buckets`` later
+    merges pass, so a key never lands in two buckets.
     """
     schema = updates.schema
+    buckets = _layout_buckets(spark, path, buckets)
     staged = updates.withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets))
     stored = read_stored(spark, path, schema)
     if stored is None:

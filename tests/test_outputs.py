@@ -77,3 +77,17 @@ def test_full_run_resumes_after_a_failed_step(spark, sf001, monkeypatch):
     assert dict(first)["export_reports"] == 24 and dict(first)["build_clean_tables"] == 4
     assert dict(first)["profile_shape_raw"] == 5 and dict(first)["profile_shape_clean"] == 4
     assert len(os.listdir(os.path.join(root, "reports"))) == 24
+
+
+def test_merge_by_key_keeps_its_bucket_layout(spark):
+    from revlens.streaming.upsert import merge_by_key, stored_table
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(50)], "k STRING, v INT")
+    merge_by_key(spark, path, first, ["k"], buckets=8)
+    second = spark.createDataFrame([(f"k{i}", i * 10) for i in range(25, 75)], "k STRING, v INT")
+    merge_by_key(spark, path, second, ["k"], buckets=3)
+    merge_by_key(spark, path, second, ["k"], buckets=5)
+    rows = dict(stored_table(spark, path, first.schema).collect())
+    assert len(rows) == 75
+    assert all(rows[f"k{i}"] == (i if i < 25 else i * 10) for i in range(75))
