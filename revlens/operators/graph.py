@@ -18,16 +18,15 @@ from revlens.session import ensure_checkpoint_dir
 CHECKPOINT_EVERY = 5
 
 
-def _keep(df: DataFrame, round_no: int, previous: DataFrame | None) -> DataFrame:
-    """Materialise a round's state: checkpoint every few rounds, else persist."""
+def _keep(df: DataFrame, round_no: int) -> DataFrame:
+    """A round's state: checkpointed every few rounds, else persisted.
+
+    A persisted state is materialised by the round's own convergence
+    aggregate; only then is the previous round's state released.
+    """
     if round_no % CHECKPOINT_EVERY == 0:
-        kept = df.checkpoint(eager=True)
-    else:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-    if previous is not None:
-        previous.unpersist()
-    return kept
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def undirected_edges(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -54,6 +53,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    held = labels
     for round_no in range(1, max_rounds + 1):
         offered = (
             edges.join(labels.withColumnRenamed("id", "src"), "src")
@@ -67,9 +67,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                 (F.col("_offer") < F.col("label")).alias("_moved"),
             ),
             round_no,
-            labels,
         )
-        moved = updated.where(F.col("_moved")).limit(1).count()
+        moved = updated.agg(F.count_if(F.col("_moved"))).first()[0]
+        held.unpersist()
+        held = updated
         labels = updated.select("id", "label")
         if moved == 0:
             return labels.withColumnRenamed("label", "component")
@@ -101,15 +102,19 @@ def stationary_rank(
         .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_w"))
         .checkpoint(eager=True)
     )
+    # Start from scores proportional to degree + 1, close to the answer on
+    # an undirected graph, so fewer rounds are needed.
     state = (
         nodes.select("id")
         .join(degree, "id", "left")
-        .select("id", (F.col("_deg").isNull()).alias("_dangling"), F.lit(1.0 / n).alias("score"))
-        .checkpoint(eager=True)
+        .select("id", F.col("_deg").isNull().alias("_dangling"), (F.coalesce("_deg", F.lit(0)) + 1).alias("_w0"))
     )
+    total = state.agg(F.sum("_w0")).first()[0]
+    state = state.select("id", "_dangling", (F.col("_w0") / F.lit(float(total))).alias("score")).checkpoint(eager=True)
+    dangling = state.where("_dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+    held = state
     threshold = tolerance * (1.0 - damping) / n
     for round_no in range(1, max_rounds + 1):
-        dangling = state.where("_dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
         received = (
             weighted.join(state.select(F.col("id").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -124,9 +129,14 @@ def stationary_rank(
                 F.col("score").alias("_prev"),
             ),
             round_no,
-            state,
         )
-        change = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_prev")))).first()[0]
+        # One pass gives the change and the next round's dangling mass.
+        change, dangling = nxt.agg(
+            F.sum(F.abs(F.col("score") - F.col("_prev"))),
+            F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("score"))), F.lit(0.0)),
+        ).first()
+        held.unpersist()
+        held = nxt
         state = nxt.select("id", "_dangling", "score")
         if change < threshold:
             return state.select("id", "score")
