@@ -276,10 +276,7 @@ def validate_raw_tables(spark: SparkSession, source: str, output_root: str | Non
     """
     raw = read_raw_tables(spark, source)
     root = _output_root(spark, "validate_raw_tables", source, output_root)
-    write_table(quality.quarantine_rows(raw), f"{root}/quarantine")
-    for name in quality.TABLE_RULES:
-        write_table(quality.passing_rows(raw, name), f"{root}/passed/{name}")
-    return quality.validate_raw_tables(raw)
+    return quality.validate_and_quarantine(spark, raw, root)
 
 
 def orphan_reference_report(spark: SparkSession, source: str) -> DataFrame:

@@ -79,52 +79,71 @@ def _flag_rows(raw: RawTables, name: str) -> DataFrame:
     return out.select(*df.columns, *[F.coalesce(flags[r], F.lit(False)).alias(f"_rule_{r}") for r in rules])
 
 
-def validate_raw_tables(raw: RawTables) -> DataFrame:
-    """Violations per table and rule, zero counts included; rows can break several rules."""
-    parts = []
-    for name, rules in TABLE_RULES.items():
-        flagged = _flag_rows(raw, name)
-        wide = flagged.agg(*[F.count_if(F.col(f"_rule_{r}")).alias(r) for r in rules])
-        rows = F.array(
-            *[F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations")) for r in rules]
-        )
-        parts.append(wide.select(F.lit(name).alias("table_name"), F.inline(rows)))
+def _violation_counts(name: str, flagged: DataFrame) -> DataFrame:
+    rules = TABLE_RULES[name]
+    wide = flagged.agg(*[F.count_if(F.col(f"_rule_{r}")).alias(r) for r in rules])
+    rows = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations")) for r in rules])
+    return wide.select(F.lit(name).alias("table_name"), F.inline(rows))
+
+
+def _quarantine(name: str, flagged: DataFrame) -> DataFrame:
+    rules = TABLE_RULES[name]
+    df_cols = [c for c in flagged.columns if not c.startswith("_rule_")]
+    broken = F.filter(F.array(*[F.when(F.col(f"_rule_{r}"), F.lit(r)) for r in rules]), lambda x: x.isNotNull())
+    return flagged.select(
+        F.lit(name).alias("table_name"),
+        F.explode(broken).alias("rule"),
+        F.to_json(F.struct(*df_cols)).alias("row_json"),
+    )
+
+
+def _passing(name: str, flagged: DataFrame) -> DataFrame:
+    ok = F.lit(True)
+    for r in TABLE_RULES[name]:
+        ok = ok & ~F.col(f"_rule_{r}")
+    return flagged.where(ok).select(*[c for c in flagged.columns if not c.startswith("_rule_")])
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def validate_raw_tables(raw: RawTables) -> DataFrame:
+    """Violations per table and rule, zero counts included; rows can break several rules."""
+    return _union_all([_violation_counts(name, _flag_rows(raw, name)) for name in TABLE_RULES])
+
+
+def validate_and_quarantine(spark, raw: RawTables, root: str) -> DataFrame:
+    """Store flagged rows once per table, then write quarantine and passing rows from them.
+
+    The rule flags (including the broken-reference joins) are computed in
+    one pass per table and stored under ``{root}/flagged``; the quarantine
+    table, each table's passing rows and the violation counts are all read
+    from those stored rows. Returns the violation counts.
+    """
+    stored = {}
+    for name in TABLE_RULES:
+        path = f"{root}/flagged/{name}"
+        flagged = _flag_rows(raw, name)
+        flagged.write.mode("overwrite").parquet(path)
+        stored[name] = spark.read.schema(flagged.schema).parquet(path)
+    _union_all([_quarantine(n, df) for n, df in stored.items()]).write.mode("overwrite").parquet(f"{root}/quarantine")
+    for name, df in stored.items():
+        _passing(name, df).write.mode("overwrite").parquet(f"{root}/passed/{name}")
+    return _union_all([_violation_counts(n, df) for n, df in stored.items()])
+
+
 def quarantine_rows(raw: RawTables) -> DataFrame:
     """Every offending row once per rule it breaks: table, rule and the row as JSON."""
-    parts = []
-    for name, rules in TABLE_RULES.items():
-        flagged = _flag_rows(raw, name)
-        df_cols = [c for c in flagged.columns if not c.startswith("_rule_")]
-        broken = F.filter(
-            F.array(*[F.when(F.col(f"_rule_{r}"), F.lit(r)) for r in rules]), lambda x: x.isNotNull()
-        )
-        parts.append(
-            flagged.select(
-                F.lit(name).alias("table_name"),
-                F.explode(broken).alias("rule"),
-                F.to_json(F.struct(*df_cols)).alias("row_json"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union_all([_quarantine(name, _flag_rows(raw, name)) for name in TABLE_RULES])
 
 
 def passing_rows(raw: RawTables, name: str) -> DataFrame:
     """Rows of one raw table that break no rule, unchanged."""
-    flagged = _flag_rows(raw, name)
-    df = raw.__getattribute__(name)
-    ok = F.lit(True)
-    for r in TABLE_RULES[name]:
-        ok = ok & ~F.col(f"_rule_{r}")
-    return flagged.where(ok).select(*df.columns)
+    return _passing(name, _flag_rows(raw, name))
 
 
 def orphan_reference_report(raw: RawTables) -> DataFrame:

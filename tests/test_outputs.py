@@ -91,3 +91,17 @@ def test_merge_by_key_keeps_its_bucket_layout(spark):
     rows = dict(stored_table(spark, path, first.schema).collect())
     assert len(rows) == 75
     assert all(rows[f"k{i}"] == (i if i < 25 else i * 10) for i in range(75))
+
+
+def test_quarantine_and_passing_rows_agree_with_counts(spark, odd):
+    root = tempfile.mkdtemp(prefix="run-")
+    counts = {(r.table_name, r.rule): r.violations for r in jobs.validate_raw_tables(spark, odd, output_root=root).collect()}
+    quarantined = spark.read.parquet(f"{root}/quarantine").groupBy("table_name", "rule").count().collect()
+    assert {(r.table_name, r.rule): r["count"] for r in quarantined} == {k: v for k, v in counts.items() if v}
+    raw_counts = {r.table_name: r.row_count for r in jobs.load_raw_tables(spark, odd).collect()}
+    for table in ("business", "review", "users", "checkin", "tip"):
+        flagged = spark.read.parquet(f"{root}/flagged/{table}")
+        rule_cols = [c for c in flagged.columns if c.startswith("_rule_")]
+        broken = flagged.where(" OR ".join(rule_cols)).count()
+        passed = spark.read.parquet(f"{root}/passed/{table}").count()
+        assert passed + broken == raw_counts[table]
