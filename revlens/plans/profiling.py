@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.plans.cleaning import CleanTables
+from revlens.plans.cleaning import CleanTables, sql_round, with_clean_tables
 from revlens.sources.raw import RawTables
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.ShortType, T.ByteType)
@@ -184,3 +184,52 @@ def profile_before_after(raw: RawTables, clean: CleanTables) -> DataFrame:
     return per_column.join(F.broadcast(counts), "table_name").select(
         "table_name", "column_name", "raw_rows", "clean_rows", "raw_null_pct", "clean_null_pct"
     )
+
+
+# The same answers in DuckDB SQL over the raw tables, generated from the
+# declared schemas: one SELECT per stage, table and column.
+
+
+def _sql_source(stage: str, table: str) -> str:
+    return table if stage == "raw" else {"business": "clean_businesses", "review": "clean_reviews",
+                                         "users": "clean_users", "tip": "clean_tips"}[table]
+
+
+def _sql_present(name: str, dtype: T.DataType) -> str:
+    if isinstance(dtype, FLOATING_TYPES):
+        return f'"{name}" IS NOT NULL AND NOT isnan("{name}")'
+    return f'"{name}" IS NOT NULL'
+
+
+def _stages():
+    from revlens.schemas import CLEAN_SCHEMAS, CLEAN_TABLES, RAW_SCHEMAS, RAW_TABLES
+
+    return [("raw", t, RAW_SCHEMAS[t]) for t in RAW_TABLES] + [("clean", t, CLEAN_SCHEMAS[t]) for t in CLEAN_TABLES]
+
+
+def _profile_shape_sql() -> str:
+    parts = [
+        f"SELECT '{stage}' AS stage, '{table}' AS table_name, count(*) AS row_count, "
+        f"{len(schema.fields)} AS column_count FROM {_sql_source(stage, table)}"
+        for stage, table, schema in _stages()
+    ]
+    return with_clean_tables("\nUNION ALL ".join(parts))
+
+
+def _profile_nulls_sql() -> str:
+    parts = []
+    for stage, table, schema in _stages():
+        for f in schema.fields:
+            present = _sql_present(f.name, f.dataType)
+            parts.append(
+                f"SELECT '{stage}' AS stage, '{table}' AS table_name, '{f.name}' AS column_name, "
+                f"'{f.dataType.simpleString()}' AS data_type, count(*) FILTER (WHERE {present}) AS non_null, "
+                f"CASE WHEN count(*) = 0 THEN 0.0 ELSE "
+                f"{sql_round(f'(count(*) - count(*) FILTER (WHERE {present})) / count(*) * 100', 2)} END AS null_pct "
+                f"FROM {_sql_source(stage, table)}"
+            )
+    return with_clean_tables("\nUNION ALL ".join(parts))
+
+
+PROFILE_SHAPE_SQL = _profile_shape_sql()
+PROFILE_NULLS_SQL = _profile_nulls_sql()
