@@ -52,6 +52,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
+    # Edges are hash-partitioned by source once and kept, so each round
+    # shuffles only the node labels, never the edge list.
+    edges = edges.select("src", "dst").repartition("src").checkpoint(eager=True)
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
     held = labels
     for round_no in range(1, max_rounds + 1):
@@ -97,9 +100,12 @@ def stationary_rank(
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("score"))
     degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_deg"))
+    # Weighted edges are hash-partitioned by source once and kept, so each
+    # round shuffles only the node scores, never the edge list.
     weighted = (
         edges.join(degree.withColumnRenamed("id", "src"), "src")
         .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_w"))
+        .repartition("src")
         .checkpoint(eager=True)
     )
     # Start from scores proportional to degree + 1, close to the answer on
