@@ -8,7 +8,7 @@ runs over distinct ids, and the hot business or member is one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions import calendar_date
@@ -116,7 +116,7 @@ def validate_raw_tables(raw: RawTables) -> DataFrame:
     return _union_all([_violation_counts(name, _flag_rows(raw, name)) for name in TABLE_RULES])
 
 
-def validate_and_quarantine(spark, raw: RawTables, root: str) -> DataFrame:
+def validate_and_quarantine(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
     """Store flagged rows once per table, then write quarantine and passing rows from them.
 
     The rule flags (including the broken-reference joins) are computed in
