@@ -24,10 +24,25 @@ class RawTables:
         return [(name, getattr(self, name)) for name in RAW_TABLES]
 
 
-def table_path(source: str, name: str, fmt: str = "parquet") -> str:
-    """Location of one raw table: ``{source}/{name}.{fmt}``."""
+DEFAULT_TEMPLATE = "{source}/{name}.{suffix}"
+
+
+def table_path(
+    source: str,
+    name: str,
+    fmt: str = "parquet",
+    template: str = DEFAULT_TEMPLATE,
+    file_names: dict[str, str] | None = None,
+) -> str:
+    """Location of one raw table, by default ``{source}/{name}.{suffix}``.
+
+    ``template`` may use ``{source}``, ``{name}`` and ``{suffix}``;
+    ``file_names`` maps a table name to the name used in its path (for
+    example ``{"users": "user"}``).
+    """
     suffix = "json" if fmt == "json" else fmt
-    return f"{source.rstrip('/')}/{name}.{suffix}"
+    stem = (file_names or {}).get(name, name)
+    return template.format(source=source.rstrip("/"), name=stem, suffix=suffix)
 
 
 def read_raw_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -47,10 +62,23 @@ def read_raw_table(spark: SparkSession, path: str, name: str, fmt: str = "parque
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
-def read_raw_tables(spark: SparkSession, source: str, fmt: str = "parquet") -> RawTables:
-    """All five raw tables under ``source`` (one file or folder per table)."""
+def read_raw_tables(
+    spark: SparkSession,
+    source: str,
+    fmt: str = "parquet",
+    template: str = DEFAULT_TEMPLATE,
+    file_names: dict[str, str] | None = None,
+) -> RawTables:
+    """All five raw tables under ``source`` (one file or folder per table).
+
+    ``template`` and ``file_names`` describe other layouts, such as JSON
+    files with a common prefix: ``template="{source}/export_{name}.json"``.
+    """
     return RawTables(
-        **{name: read_raw_table(spark, table_path(source, name, fmt), name, fmt) for name in RAW_TABLES}
+        **{
+            name: read_raw_table(spark, table_path(source, name, fmt, template, file_names), name, fmt)
+            for name in RAW_TABLES
+        }
     )
 
 

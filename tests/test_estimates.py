@@ -110,3 +110,16 @@ def test_json_lines_source_matches_parquet(spark, odd):
     assert len(tips) == raw.tip.count() + 2
     assert ("u-made-up", "b-made-up", None, None, None) in tips
     assert (None, None, None, None, None) in tips
+
+
+def test_path_template_and_file_names(spark, odd):
+    root = tempfile.mkdtemp(prefix="run-")
+    raw = read_raw_tables(spark, odd)
+    for name, df in raw.items():
+        stem = "member" if name == "users" else name
+        df.write.mode("overwrite").json(os.path.join(root, f"export_{stem}.json"))
+    loaded = read_raw_tables(
+        spark, root, fmt="json", template="{source}/export_{name}.{suffix}", file_names={"users": "member"}
+    )
+    for name in ("users", "tip"):
+        assert_same_rows(rows_of(getattr(loaded, name)), rows_of(getattr(raw, name)), name)
