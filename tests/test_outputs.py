@@ -105,3 +105,12 @@ def test_quarantine_and_passing_rows_agree_with_counts(spark, odd):
         broken = flagged.where(" OR ".join(rule_cols)).count()
         passed = spark.read.parquet(f"{root}/passed/{table}").count()
         assert passed + broken == raw_counts[table]
+
+
+def test_export_manifest_counts_match_each_analysis(spark, odd):
+    root = tempfile.mkdtemp(prefix="run-")
+    manifest = {r.analysis: r.row_count for r in jobs.export_reports(spark, odd, output_root=root).collect()}
+    assert list(manifest) == list(export.STANDARD_ANALYSES)
+    for name, count in manifest.items():
+        assert count == getattr(jobs, name)(spark, odd).count(), name
+        assert os.path.isdir(os.path.join(root, "reports", name))
