@@ -11,4 +11,4 @@ __all__ = ["__version__", "jobs"]
 
 # Part of the default output folders of stored jobs: a rerun resumes only
 # outputs written by the same version, never a stale layout or checkpoint.
-__version__ = "0.1.0"
+__version__ = "0.1.1"

@@ -58,3 +58,16 @@ def test_streams_resume_after_stop(spark, odd):
     assert_same_rows(final["daily"], con.sql(streams.STREAMING_DAILY_BUSINESS_REVIEWS_SQL).fetchall(), "daily")
     assert_same_rows(final["state"], con.sql(streams.STREAMING_BUSINESS_RATING_STATE_SQL).fetchall(), "state")
     assert_same_rows(final["tips"], con.sql(streams.STREAMING_TIP_COUNTS_SQL).fetchall(), "tips")
+
+
+def test_bounded_lateness_matches_when_the_promise_holds(spark, odd):
+    # Generous lateness: every row is within it, so the answer stays exact.
+    work = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _split(os.path.join(odd, "review.parquet"), landing, "review", 2)
+    got = streams.streaming_daily_business_reviews(
+        spark, landing, os.path.join(work, "t"), os.path.join(work, "c"), files_per_trigger=1,
+        max_lateness="36500 days",
+    )
+    assert_same_rows(rows_of(got), duck(odd).sql(streams.STREAMING_DAILY_BUSINESS_REVIEWS_SQL).fetchall(), "daily")
