@@ -43,41 +43,53 @@ def undirected_edges(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hook every larger neighbour of a node onto the node's smallest neighbour."""
+    both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
+    least = both.groupBy("node").agg(F.min("low").alias("_least"))
+    return (
+        both.where(F.col("low") > F.col("node"))
+        .join(least, "node")
+        .select(F.col("low").alias("node"), F.least("node", "_least").alias("low"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hook a node and its smaller neighbours onto the smallest of them."""
+    least = links.groupBy("node").agg(F.min("low").alias("_least"))
+    moved = links.join(least, "node").where(F.col("low") > F.col("_least"))
+    return (
+        moved.select(F.col("low").alias("node"), F.col("_least").alias("low"))
+        .unionByName(least.select("node", F.col("_least").alias("low")))
+        .distinct()
+    )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component`` where ``component`` is the smallest id of the node's component.
 
-    Min-label propagation: every round each node takes the smallest label
-    among itself and its neighbours. Rounds end when no label changes; their
-    number is bounded by the graph's diameter.
+    Alternates two local steps that rewire links towards each node's smallest
+    neighbour until every component is a star around its smallest id. The
+    number of rounds grows with the logarithm of the graph's size, not with
+    its diameter, so long chains settle quickly. An edge may be given in one
+    direction or both.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    # Edges are hash-partitioned by source once and kept, so each round
-    # shuffles only the node labels, never the edge list.
-    edges = edges.select("src", "dst").repartition("src").checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    held = labels
-    for round_no in range(1, max_rounds + 1):
-        offered = (
-            edges.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("_offer"))
-        )
-        updated = _keep(
-            labels.join(offered, "id", "left").select(
-                "id",
-                F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                (F.col("_offer") < F.col("label")).alias("_moved"),
-            ),
-            round_no,
-        )
-        moved = updated.agg(F.count_if(F.col("_moved"))).first()[0]
-        held.unpersist()
-        held = updated
-        labels = updated.select("id", "label")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    ensure_checkpoint_dir(nodes.sparkSession)
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low"))
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    mark = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)")))
+    before, after = None, links.select(mark).first()[0]
+    while before != after:
+        links = _small_star(_large_star(links)).checkpoint(eager=True)
+        before, after = after, links.select(mark).first()[0]
+    return nodes.select("id").join(links.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("low", "id").alias("component")
+    )
 
 
 def stationary_rank(

@@ -100,3 +100,13 @@ def test_triangles_match_set_intersections(spark, folder):
         g = got[u]
         assert g[0] == deg and g[1] == tri, u
         assert (g[2] is None and cl is None) or abs(g[2] - cl) < 1e-12
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    from revlens.operators.graph import connected_components
+
+    n = 2000
+    nodes = spark.range(n + 1)
+    edges = spark.range(n - 1).selectExpr("id AS src", "id + 1 AS dst")
+    got = dict(rows_of(connected_components(nodes, edges)))
+    assert got == {**{i: 0 for i in range(n)}, n: n}
