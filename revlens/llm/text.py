@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.session import fresh_work_path
 
@@ -59,16 +60,17 @@ def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) ->
 
 
 def per_slice(
-    df: DataFrame, column: str, schema: str, work: Callable[[pa.RecordBatch], pa.RecordBatch | None]
+    df: DataFrame,
+    column: str,
+    schema: str | T.StructType,
+    work: Callable[[pa.RecordBatch], pa.RecordBatch],
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Apply ``work`` to Arrow slices of ``df``; it returns a batch with ``schema`` or None."""
+    """Apply ``work`` to Arrow slices of ``df`` of about ``size`` text bytes; it returns batches with ``schema``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, column):
-                out = work(part)
-                if out is not None and out.num_rows:
-                    yield out
+            yield from map(work, text_slices(batch, column, size))
 
     return df.mapInArrow(run, schema)
 
