@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.text import read_table, stored, text_slices, tokenizer_file
-from revlens.llm.vocabulary import WordIds, number_words
+from revlens.llm.vocabulary import WordIds
 
 RANK_BITS = 512
-# White space and the next word's start meet here; no pre-token crosses such a place.
-CUT = re.compile(r"(?<=\S)(?= \S)")
+# No pre-token crosses a single space between two other characters: it starts with it.
+# Only where white space meets more white space can a space belong to both sides.
+CUT = re.compile(r"(?<=\S) (?=\S)")
+DOUBLE_SPACE = re.compile(r"\s\s")
+FIRST = "\x02"  # marks a text's first part, which has no space before it
 
 
 @dataclass
@@ -81,26 +84,31 @@ class PackedIds:
 
 
 class TextEncoder:
-    """Whole texts to ids with a tokenizers file, remembering the ids of words."""
+    """Whole texts to ids with a tokenizers file, remembering the ids of their parts."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        model = Tokenizer.from_file(path)
-        self.special = [t.content for t in model.get_added_tokens_decoder().values()]
-        self.words = WordIds(
-            lambda words: [x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)], np.uint32
-        )
+        self.model = Tokenizer.from_file(path)
+        self.whole = [FIRST, *(t.content for t in self.model.get_added_tokens_decoder().values())]
+        self.parts = WordIds(self._encode_parts)
 
-    def cut(self, text: str) -> list[str]:
-        """Parts of a text that can be encoded by themselves."""
-        return [text] if any(s in text for s in self.special) else CUT.split(text)
+    def _encode_parts(self, parts: list[str]) -> list[list[int]]:
+        plain = [p[1:] if p.startswith(FIRST) else " " + p for p in parts]
+        return [x.ids for x in self.model.encode_batch_fast(plain, add_special_tokens=False)]
 
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def _cut(self, text: str) -> list[str]:
+        """Parts of a text that can be encoded by themselves; texts that spell a special token stay whole."""
+        if any(map(text.__contains__, self.whole)):
+            return [FIRST + text]
+        text = FIRST + text
+        return CUT.split(text) if DOUBLE_SPACE.search(text) else text.split(" ")
+
+    def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by ``end_id``, and each text's number of ids."""
-        parts = [self.cut(x) if x else [] for x in texts]
-        distinct, places = number_words(parts)
-        ids = self.words.of(distinct).take(places)
+        parts = [self._cut(x) if x else [] for x in texts]
+        numbers = self.parts.number(parts)
+        ids = self.parts.table.take(numbers)
         ends = np.concatenate(([0], np.cumsum(ids.sizes)))[np.cumsum(list(map(len, parts)), dtype=np.int64)]
         return np.insert(ids.flat, ends, end_id), np.diff(ends, prepend=0) + 1
 

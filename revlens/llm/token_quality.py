@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from revlens.llm.text import WORD, mix, per_slice, read_table, tokenizer_file
-from revlens.llm.vocabulary import number_words, vocabulary
+from revlens.llm.vocabulary import vocabulary
 
 VOCABULARIES = ("piece_bpe_32k.model",)
 SYMBOLS = "#*$%&|<>"
@@ -114,17 +114,15 @@ def entropy(ids: np.ndarray) -> float:
 def judge(texts: list[str | None], paths: list[str], bands: dict[str, Band]) -> list[tuple]:
     """The values of ``MEASURES`` for each text."""
     split = [WORD.findall(x or "") for x in texts]
-    distinct, codes = number_words(split)
-    ends = np.cumsum([0, *map(len, split)])
-    sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
-    encoded = []
+    ends, encoded = np.cumsum([0, *map(len, split)]), []
     for v in map(vocabulary, paths):
-        ids = v.words.of(distinct).take(codes)
+        codes = v.words.number(split)
+        ids = v.words.table.take(codes)
         encoded.append((ids.flat, np.concatenate(([0], np.cumsum(ids.sizes)))[ends], v.fallback))
     rows = []
     for i, text in enumerate(texts):
         text, own = text or "", codes[ends[i] : ends[i + 1]]
-        n, chars, repeated = len(own), int(sizes[own].sum()), repeated_window_words(own)
+        n, chars, repeated = len(own), sum(map(len, split[i])), repeated_window_words(own)
         base_failed = n < 10 or 100 * repeated > 20 * n
         script, n_tokens, n_bytes, bits, room = main_script(text), 0, 0, 0.0, 0.0
         for flat, bounds, fallback in encoded if n else []:

@@ -32,26 +32,38 @@ def number_words(texts_words: list[list[str]]) -> tuple[list[str], np.ndarray]:
 
 
 class WordIds(dict):
-    """Token ids of words, as packed integers, encoded when first asked for.
+    """Token ids of words, encoded when first seen; the dict gives each word's number.
 
     Vocabularies split text at white space before they merge pieces, so a
     text's ids are those of its words in turn. The memory is emptied when it
     holds ``limit`` words; that changes speed only.
     """
 
-    def __init__(self, encode, dtype, limit: int = 1_000_000):
-        self.encode, self.dtype, self.limit = encode, dtype, limit
+    def __init__(self, encode, limit: int = 800_000):
+        self.encode, self.limit = encode, limit
+        self.forget()
 
-    def of(self, words: list[str]) -> Ragged:
-        """The ids of each word."""
+    def forget(self) -> None:
+        self.clear()
+        self.fresh, self.table = [], Ragged(np.zeros(0, np.int32), np.zeros(0, np.int64))
+
+    def __missing__(self, word: str) -> int:
+        self.fresh.append(word)
+        number = self[word] = len(self)
+        return number
+
+    def number(self, texts_words: list[list[str]]) -> np.ndarray:
+        """The number of every word, text after text; ``table`` then has the ids of all of them."""
         if len(self) > self.limit:
-            self.clear()
-        new = [w for w in words if w not in self]
-        for word, ids in zip(new, self.encode(new)):
-            self[word] = np.array(ids, self.dtype).tobytes()
-        packed = list(map(self.__getitem__, words))
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // np.dtype(self.dtype).itemsize
-        return Ragged(np.frombuffer(b"".join(packed), self.dtype), sizes)
+            self.forget()
+        words = itertools.chain.from_iterable(texts_words)
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, sum(map(len, texts_words)))
+        ids = self.encode(self.fresh)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32, sizes.sum())
+        self.fresh = []
+        self.table = Ragged(np.append(self.table.flat, flat), np.append(self.table.sizes, sizes))
+        return numbers
 
 
 class Vocabulary:
@@ -75,7 +87,7 @@ class Vocabulary:
             encode = lambda words: [
                 x.ids for x in model.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
             ]
-        self.words = WordIds(encode, np.uint16 if size <= 65536 else np.uint32)
+        self.words = WordIds(encode)
 
 
 @functools.lru_cache(maxsize=4)
