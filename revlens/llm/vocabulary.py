@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import functools
 import itertools
+import os
 
 import numpy as np
 
 
+# Spark already runs a worker on every core.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+
 class Ragged:
     """Integer sequences of differing length, end to end in one array."""
 
@@ -39,7 +44,7 @@ class WordIds(dict):
     holds ``limit`` words; that changes speed only.
     """
 
-    def __init__(self, encode, limit: int = 800_000):
+    def __init__(self, encode, limit: int = 500_000):
         self.encode, self.limit = encode, limit
         self.forget()
 
