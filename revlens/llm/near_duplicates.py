@@ -24,7 +24,7 @@ from revlens.operators.graph import connected_components
 MINIMA = 128
 BAND_ROWS = 4  # 32 bands: a pair at similarity 0.8 meets in none of them once in 20 million times
 BITS = 2
-MARGIN = 0.25  # six standard errors of the estimate at similarity 0.8
+MARGIN = 0.21  # five standard errors of the estimate at similarity 0.8
 SLICE = 2_000_000
 
 LETTER = np.arange(256)
@@ -133,6 +133,28 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "set_a", "set_b", shared.alias("shared")).where(F.col("shared") * 100 >= union * percent).select("a", "b")
 
 
+def _shareable(sets: DataFrame, ids: DataFrame, percent: int) -> DataFrame:
+    """``id, size, common``: the size of each set, and how much of it any other set of ``ids`` has.
+
+    Copies with many edits have shingles that nobody else has. Sets with too
+    many of them can reach the similarity with no other, and are left out.
+    """
+    asked = sets.join(ids, "id", "left_semi")
+    alone = (
+        asked.select("id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
+        .where("n = 1")
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("alone"))
+    )
+    size = F.size("shingles")
+    counted = asked.join(alone, "id", "left").select(
+        "id", size.alias("size"), (size - F.coalesce("alone", F.lit(0))).alias("common")
+    )
+    return stored(counted.where(F.col("common") * 100 >= F.col("size") * percent), "shareable")
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -178,17 +200,25 @@ def near_duplicates(
     placed = members.select("band", "id", "bits").join(parts, "id")
     counts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
     main = counts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    apart = placed.join(main.where("parts > 1").select("band", F.col("main.component").alias("main")), "band")
+    apart = stored(
+        placed.join(main.where("parts > 1").select("band", F.col("main.component").alias("main")), "band"), "apart"
+    )
+    # Without the sets left out first, some of the others have too little in common as well.
+    shareable = _shareable(sets, _shareable(sets, apart.select("id").distinct(), percent).select("id"), percent)
+    apart = apart.join(shareable, "id")
     outside = apart.where("component != main").select(
-        "band", F.col("id").alias("x"), F.col("bits").alias("bits_x"), F.col("component").alias("component_x")
+        "band", *(F.col(c).alias(f"{c}_x") for c in ("bits", "component", "size", "common")), F.col("id").alias("x")
     )
+    # Two sets share at most what either has in common with any other.
+    possible = F.least("common", "common_x") * (100 + percent) >= (F.col("size") + F.col("size_x")) * percent
     crossing = (F.col("component") != F.col("component_x")) & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("x")))
-    second = (
+    second = stored(
         apart.join(outside, "band")
-        .where(crossing & near("bits", "bits_x"))
+        .where(crossing & possible & near("bits", "bits_x"))
         .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
         .distinct()
-        .join(first, ["a", "b"], "left_anti")
+        .join(first, ["a", "b"], "left_anti"),
+        "crossing-pairs",
     )
     more = stored(_confirm(second, sets, percent), "crossing-links")
     components = connected_components(nodes, edges(links.unionByName(more)))
