@@ -15,6 +15,7 @@ WINDOW = 16
 # Training takes a step for every window, so its windows are smaller.
 TRAINING_LANES = 512
 TRAINING_WINDOW = 8
+TRAINING_LENGTH = 1000  # longer documents train in parts, so that lanes end together
 MEMORY = 0.95  # of the mean squared gradients that scale each step
 
 
@@ -111,6 +112,14 @@ class Network:
         return totals
 
 
+def in_parts(sizes: np.ndarray, most: int = TRAINING_LENGTH) -> np.ndarray:
+    """Sizes of the parts when every longer sequence is cut after each ``most`` tokens."""
+    counts = -(-sizes // most)
+    parts = np.full(counts.sum(), most)
+    parts[np.cumsum(counts) - 1] = sizes - (counts - 1) * most
+    return parts
+
+
 class Lanes:
     """Class sequences end to end in lanes of similar length, the longest lanes first."""
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.recurrent import TRAINING_LANES, Lanes, Network
+from revlens.llm.recurrent import TRAINING_LANES, Lanes, Network, in_parts
 from revlens.llm.text import SLICE_BYTES, per_slice, read_table, stored, text_slices
 
 CLASSES = 32
@@ -108,7 +108,7 @@ def train(training: DataFrame, lexicon, rate: float = RATE) -> Network:
             for part in text_slices(batch, "text", SLICE_BYTES):
                 places, sizes = lexicon.value.find(words_of(part.column(0)))
                 codes = lexicon.value.classes[places].astype(np.int64)
-                own.learn(Lanes(codes, sizes, CLASSES, TRAINING_LANES), rate)
+                own.learn(Lanes(codes, in_parts(sizes), CLASSES, TRAINING_LANES), rate)
                 seen += len(places)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([own.flat().astype(float)]), pa.array([float(seen)])], ["values", "seen"])
@@ -156,7 +156,7 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     kind = texts.schema["id"].dataType.simpleString()
     schema = f"id {kind}, held_out boolean, n_tokens long, n_frequent long, base double, score double, rare array<binary>"
-    scored = stored(per_slice(texts, "text", schema, work).withColumn("row", F.monotonically_increasing_id()), "scored")
+    scored = stored(per_slice(texts, "text", schema, work, 2 * SLICE_BYTES).withColumn("row", F.monotonically_increasing_id()), "scored")
     # Rare words are too many to hold in memory; their counts are joined instead.
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
