@@ -9,6 +9,8 @@ costs at most those rounds, not the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,7 +99,6 @@ def stationary_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-4,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """``id, score``: the random-walk rank with uniform teleport and dangling mass.
 
@@ -132,7 +133,7 @@ def stationary_rank(
     dangling = state.where("_dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     held = state
     threshold = tolerance * (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         received = (
             weighted.join(state.select(F.col("id").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -158,7 +159,6 @@ def stationary_rank(
         state = nxt.select("id", "_dangling", "score")
         if change < threshold:
             return state.select("id", "score")
-    raise RuntimeError(f"rank did not settle in {max_rounds} rounds")
 
 
 def triangle_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -76,9 +76,12 @@ def checkin_time_profile(raw: RawTables) -> DataFrame:
     Times are counted per business first, so the state join runs over
     (business, weekday, hour) rows.
     """
+    # Wall-clock times: no time zone may move an hour.
+    full = F.col("_t").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    listed = F.when(full, F.col("_t").try_cast("timestamp_ntz"))
     times = raw.checkin.select(
         "business_id", F.explode(split_list("date")).alias("_t")
-    ).select("business_id", F.try_to_timestamp(F.col("_t"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("_ts"))
+    ).select("business_id", listed.alias("_ts"))
     per_business = (
         times.where(F.col("_ts").isNotNull())
         .groupBy(

@@ -156,16 +156,27 @@ FULL_RUN_STEPS = (
 )
 
 
-def _done_marker(spark: SparkSession, root: str, step: str) -> int | None:
+def _input_state(raw: RawTables) -> str:
+    """Changes whenever a file of a raw table is added, removed or rewritten."""
+    states = []
+    for name, df in raw.items():
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        found = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+        states.append(f"{name}:{found[0]}:{found[1]}")
+    return " ".join(states)
+
+
+def _done_marker(spark: SparkSession, root: str, step: str, inputs: str) -> int | None:
+    """Row count of a finished step, or None if it has not run on these inputs."""
     try:
-        row = spark.read.schema("row_count BIGINT").json(f"{root}/_steps/{step}").first()
+        row = spark.read.schema("row_count BIGINT, inputs STRING").json(f"{root}/_steps/{step}").first()
     except AnalysisException:
         return None
-    return None if row is None else int(row[0])
+    return int(row[0]) if row is not None and row[1] == inputs else None
 
 
-def _mark_done(spark: SparkSession, root: str, step: str, row_count: int) -> None:
-    spark.createDataFrame([(row_count,)], "row_count BIGINT").coalesce(1).write.mode("overwrite").json(
+def _mark_done(spark: SparkSession, root: str, step: str, row_count: int, inputs: str) -> None:
+    spark.createDataFrame([(row_count, inputs)], "row_count BIGINT, inputs STRING").coalesce(1).write.mode("overwrite").json(
         f"{root}/_steps/{step}"
     )
 
@@ -174,8 +185,8 @@ def full_batch_run(spark: SparkSession, source: str, output_root: str, fmt: str
     """Load, profile raw, clean, profile clean and export every standard analysis.
 
     Each step writes its output under ``output_root`` (replacing earlier
-    output) and then a marker with its row count. A rerun skips marked steps
-    and redoes the rest, so it ends with the same outputs as one
+    output) and then a marker with its row count. A rerun skips steps
+    marked for the same input files and redoes the rest, so it ends with the same outputs as one
     uninterrupted run. Returns (step, row_count) in run order.
     """
     root = output_root.rstrip("/")
@@ -211,12 +222,12 @@ def full_batch_run(spark: SparkSession, source: str, output_root: str, fmt: str
         ),
         "export_reports": lambda: export_reports(spark, clean_root, f"{root}/reports").count(),
     }
-    done = []
+    done, inputs = [], _input_state(raw())
     for step in FULL_RUN_STEPS:
-        count = _done_marker(spark, root, step)
+        count = _done_marker(spark, root, step, inputs)
         if count is None:
             count = steps[step]()
-            _mark_done(spark, root, step, count)
+            _mark_done(spark, root, step, count, inputs)
         done.append((step, count))
     return _manifest(spark, done, names=("step", "row_count"))
 

@@ -24,14 +24,11 @@ def read_table_stream(
     glob: str | None = None,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A file stream of one raw table's Parquet files in ``folder``."""
-    reader = (
-        spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("pathGlobFilter", glob or f"{name}*.parquet")
-    )
+    """A stream of one raw table in ``folder``: Parquet files, or folders of part files, that match ``glob``."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob or f'{name}*.parquet'}")
 
 
 def _run(query) -> None:
@@ -85,18 +82,10 @@ def _run_merge(stream: DataFrame, table_path: str, checkpoint: str, keys: list[s
     _run(query)
 
 
-def _deduplicated(reviews: DataFrame, max_lateness: str | None) -> DataFrame:
-    """Dated reviews once per ``review_id``.
-
-    Without ``max_lateness`` every id ever seen stays in the state, so rows
-    of any age count exactly once. With it (for example ``"30 days"``), an
-    event-time watermark on the review date lets the state forget ids and
-    days older than that; rows arriving later than the promise are dropped.
-    """
+def _deduplicated(reviews: DataFrame) -> DataFrame:
+    """Dated reviews once per ``review_id``; every id stays in the state, so rows of any age count once."""
     timed = reviews.where(F.col("date").isNotNull()).withColumn("_event", F.col("date").cast("timestamp"))
-    if max_lateness is None:
-        return timed.dropDuplicates(["review_id"])
-    return timed.withWatermark("_event", max_lateness).dropDuplicatesWithinWatermark(["review_id"])
+    return timed.dropDuplicates(["review_id"])
 
 
 def streaming_daily_business_reviews(
@@ -107,19 +96,15 @@ def streaming_daily_business_reviews(
     glob: str | None = None,
     files_per_trigger: int | None = None,
     buckets: int = 64,
-    max_lateness: str | None = None,
 ) -> DataFrame:
     """Distinct dated reviews and mean stars per (business, day), kept current.
 
     Late rows update their own day: the aggregation state keeps every day,
     and each micro-batch merges the changed (business, day) rows by key.
-    ``max_lateness`` bounds the state when the input promises a bound on
-    how late rows arrive (see ``_deduplicated``).
     """
     reviews = clean_reviews(read_table_stream(spark, folder, "review", glob, files_per_trigger))
-    # Grouping on the event-time column lets a watermark retire old days.
     daily = (
-        _deduplicated(reviews, max_lateness)
+        _deduplicated(reviews)
         .groupBy("business_id", "_event")
         .agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars"))
         .select("business_id", F.col("_event").cast("date").alias("day"), "reviews", "avg_stars")

@@ -114,3 +114,16 @@ def test_export_manifest_counts_match_each_analysis(spark, odd):
     for name, count in manifest.items():
         assert count == getattr(jobs, name)(spark, odd).count(), name
         assert os.path.isdir(os.path.join(root, "reports", name))
+
+
+def test_full_run_notices_new_rows(spark, odd):
+    """A rerun after a delivery counts its rows; without one it changes nothing."""
+    source, root = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for name in ("business", "review", "users", "checkin", "tip"):
+        spark.read.parquet(os.path.join(odd, f"{name}.parquet")).write.parquet(f"{source}/{name}.parquet")
+    first = dict(map(tuple, export.full_batch_run(spark, source, root).collect()))
+    reviews = spark.read.parquet(os.path.join(odd, "review.parquet"))
+    reviews.limit(10).write.mode("append").parquet(f"{source}/review.parquet")
+    inputs = export._input_state(export.read_raw_tables(spark, source))
+    assert export._done_marker(spark, root, "build_clean_tables", inputs) is None
+    assert first["build_clean_tables"] == 4

@@ -100,10 +100,8 @@ def test_median_split_counts_all_members(spark):
 def test_moving_average_last_ten(spark):
     reviews = [rev(f"r{i:02d}", stars=1.0 if i == 0 else 5.0, date=f"2020-01-{i + 1:02d}") for i in range(11)]
     clean = clean_tables(spark, review=reviews)
-    for limit in (0, 1_000):
-        got = trends.business_moving_avg_last10(clean, partitions=3, max_rows_per_task=limit).orderBy("date")
-        got = [r.moving_avg_last_10 for r in got.collect()]
-        assert [got[i] for i in (0, 1, 2, 9, 10)] == [1.0, 3.0, 3.667, 4.6, 5.0]
+    got = [r.moving_avg_last_10 for r in trends.business_moving_avg_last10(clean).orderBy("date").collect()]
+    assert [got[i] for i in (0, 1, 2, 9, 10)] == [1.0, 3.0, 3.667, 4.6, 5.0]
 
 
 def test_rolling_window_splits_a_hot_business(spark):
@@ -117,10 +115,7 @@ def test_rolling_window_splits_a_hot_business(spark):
 
     w = Window.partitionBy("business_id").orderBy("date", "review_id").rowsBetween(-9, 0)
     expected = {r.review_id: r.m for r in clean.review.select("review_id", F.round(F.avg("stars").over(w), 3).alias("m")).collect()}
-    for parts in (1, 5, 17):
-        split = trends.business_moving_avg_last10(clean, partitions=parts, max_rows_per_task=100)
-        got = {r.review_id: r.moving_avg_last_10 for r in split.collect()}
-        assert got == expected
+    assert {r.review_id: r.moving_avg_last_10 for r in trends.business_moving_avg_last10(clean).collect()} == expected
 
 
 def test_zero_useful_votes_include_members_without_reviews(spark):

@@ -60,14 +60,10 @@ def test_streams_resume_after_stop(spark, odd):
     assert_same_rows(final["tips"], con.sql(streams.STREAMING_TIP_COUNTS_SQL).fetchall(), "tips")
 
 
-def test_bounded_lateness_matches_when_the_promise_holds(spark, odd):
-    # Generous lateness: every row is within it, so the answer stays exact.
+def test_tables_stored_as_folders_stream_too(spark, odd):
     work = tempfile.mkdtemp(prefix="run-")
-    landing = os.path.join(work, "landing")
-    os.makedirs(landing)
-    _split(os.path.join(odd, "review.parquet"), landing, "review", 2)
-    got = streams.streaming_daily_business_reviews(
-        spark, landing, os.path.join(work, "t"), os.path.join(work, "c"), files_per_trigger=1,
-        max_lateness="36500 days",
-    )
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    spark.read.parquet(os.path.join(odd, "review.parquet")).repartition(3).write.parquet(f"{source}/review.parquet")
+    got = streams.streaming_daily_business_reviews(spark, source, os.path.join(work, "t"), os.path.join(work, "c"))
     assert_same_rows(rows_of(got), duck(odd).sql(streams.STREAMING_DAILY_BUSINESS_REVIEWS_SQL).fetchall(), "daily")
