@@ -22,6 +22,15 @@ from revlens.llm.vocabulary import Ragged, number_words
 
 MARK = "▁"  # how vocabularies write the space before a word
 MODEL = "piece_bpe_32k.model"
+SLICE = 3_000_000  # text bytes whose lattices are in memory at once
+
+
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """Stable sort order of numbers under 2**32, by 16 bits at a time, for which numpy counts instead of comparing."""
+    order = np.argsort((values & 65535).astype(np.uint16), kind="stable")
+    if len(values) and values.max() > 65535:
+        order = order[np.argsort((values[order] >> 16).astype(np.uint16), kind="stable")]
+    return order
 
 
 class PieceLattice:
@@ -56,11 +65,11 @@ class PieceLattice:
         hashes = np.zeros(size, np.uint64)
         for i in pieces:
             hashes[i] = self.extend(np.zeros(1, np.uint64), np.frombuffer(self.bytes_of[i], np.uint8)[None, :])[0]
-        self.sorted_ids = pieces[np.argsort(hashes[pieces])]
+        self.sorted_ids = pieces[np.argsort(hashes[pieces])].astype(np.int32)
         self.sorted_hashes = hashes[self.sorted_ids]
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.sorted_hashes >> np.uint64(44)] = True
-        self.byte_id = np.array([self.byte_ids[x] for x in range(256)])
+        self.byte_id = np.array([self.byte_ids[x] for x in range(256)], np.int32)
 
     @staticmethod
     def extend(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
@@ -77,9 +86,9 @@ class PieceLattice:
         byte can be a space, so no piece reaches from one word into the next.
         """
         raw = np.frombuffer((" " + " ".join(words)).encode(), np.uint8)
-        firsts = np.flatnonzero(raw == 32)
-        room = np.repeat(np.append(firsts[1:], len(raw)), np.diff(firsts, append=len(raw))) - np.arange(len(raw))
-        at, hashes, found, length = np.arange(len(raw)), np.zeros(len(raw), np.uint64), [], 0
+        firsts = np.flatnonzero(raw == 32).astype(np.int32)
+        room = np.repeat(np.append(firsts[1:], len(raw)), np.diff(firsts, append=len(raw))) - np.arange(len(raw), dtype=np.int32)
+        at, hashes, found, length = np.arange(len(raw), dtype=np.int32), np.zeros(len(raw), np.uint64), [], 0
         for wanted in self.lengths:
             while length < wanted:
                 left = room[at] > length
@@ -89,16 +98,16 @@ class PieceLattice:
             maybe = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
             place = np.minimum(np.searchsorted(self.sorted_hashes, hashes[maybe]), len(self.sorted_ids) - 1)
             hit = self.sorted_hashes[place] == hashes[maybe]
-            found.append((at[maybe[hit]], np.full(hit.sum(), length), self.sorted_ids[place[hit]]))
+            found.append((at[maybe[hit]], np.full(hit.sum(), length, np.int32), self.sorted_ids[place[hit]]))
         start, size, piece = map(np.concatenate, zip(*found))
         # A character without a piece of its own is spelled in bytes.
         width = np.select([raw < 0x80, raw < 0xC0, raw < 0xE0, raw < 0xF0], [1, 0, 2, 3], 4)
         spelled = width > 0
         spelled[start[size == width[start]]] = False
-        lone = np.flatnonzero(spelled)
+        lone = np.flatnonzero(spelled).astype(np.int32)
         lone = np.concatenate([lone[width[lone] > k] + k for k in range(4)])
-        start, size = np.concatenate((start, lone)), np.concatenate((size, np.ones(len(lone), np.int64)))
-        return start, size, np.concatenate((piece, self.byte_id[raw[lone]])), np.cumsum(raw == 32) - 1
+        start, size = np.concatenate((start, lone)), np.concatenate((size, np.ones(len(lone), np.int32)))
+        return start, size, np.concatenate((piece, self.byte_id[raw[lone]])), np.cumsum(raw == 32, dtype=np.int32) - np.int32(1)
 
 
 @functools.lru_cache(maxsize=2)
@@ -114,11 +123,13 @@ class Filtered:
         start, size, piece, word_of = lattice.edges(words)
         # One node for each place between a word's bytes, word after word.
         widths = np.bincount(word_of, minlength=len(words)) + 1
-        self.first = np.cumsum(widths) - widths
-        self.last = self.first + widths - 1
+        self.first = (np.cumsum(widths) - widths).astype(np.int32)
+        self.last = self.first + (widths - 1).astype(np.int32)
         word = word_of[start]
         end = start + size + word - self.first[word]
-        order = np.lexsort((word, end))
+        # By end first: a place is final before any piece starts from it.
+        order = stable_order(word)
+        order = order[stable_order(end[order])]
         start, end, piece = start[order] + word[order], end[order], piece[order]
         to = start + size[order]
         log_p = lattice.log_p[piece] / temperature
@@ -134,7 +145,7 @@ class Filtered:
                 total[to[a + cuts]] = np.log(np.add.reduceat(np.exp(ways - shift), cuts)) + shift[cuts]
         # Edges into a node stand together; ``draw`` rises from the node's number to the next.
         reached = np.isfinite(total[start])
-        order = np.flatnonzero(reached)[np.argsort(to[reached], kind="stable")]
+        order = np.flatnonzero(reached)[stable_order(to[reached])]
         self.start, self.piece, to = start[order], piece[order], to[order]
         chance = np.cumsum(np.exp(total[self.start] + log_p[order] - total[to]))
         heads = np.flatnonzero(np.diff(to, prepend=-1))
@@ -218,7 +229,7 @@ def encode_sampled(
         return pa.RecordBatch.from_arrays(arrays, [id_column, "pieces", "n_pieces", "lossless"])
 
     rows = docs.select(F.col(id_column), F.col(text_column).alias("_text"), row_key(id_column).alias("_key"))
-    return per_slice(rows, "_text", f"`{id_column}` {kind}, pieces array<int>, n_pieces int, lossless boolean", work)
+    return per_slice(rows, "_text", f"`{id_column}` {kind}, pieces array<int>, n_pieces int, lossless boolean", work, SLICE)
 
 
 def decode_pieces(encoded: DataFrame, id_column: str = "doc_id", path: str | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ class WordIds(dict):
     holds ``limit`` words; that changes speed only.
     """
 
-    def __init__(self, encode, limit: int = 500_000):
+    def __init__(self, encode, limit: int = 400_000):
         self.encode, self.limit = encode, limit
         self.forget()
 
