@@ -6,15 +6,18 @@ similarity; pairs that may reach the threshold are then compared on full sets.
 
 Documents with equal sets count as one. Within a bucket every document is
 first compared with the bucket's smallest id only, which joins a group of
-copies without trying all its pairs. Pairs across what is still apart follow.
+copies without trying all its pairs. Pairs across what is still apart follow,
+estimated from more minima, since edited copies come close to the threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ from revlens.operators.graph import connected_components
 MINIMA = 128
 BAND_ROWS = 4  # 32 bands: a pair at similarity 0.8 meets in none of them once in 20 million times
 BITS = 2
-MARGIN = 0.21  # five standard errors of the estimate at similarity 0.8
+MORE_MINIMA = 1024  # for documents that are still apart from others in their buckets
 SLICE = 2_000_000
 
 LETTER = np.arange(256)
@@ -33,8 +36,8 @@ CODES = mix(LETTER.astype(np.uint64) + np.uint64(1))
 BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
-FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
-SHIFTS = mix(np.arange(1001, MINIMA + 1001, dtype=np.uint64))
+FACTORS = mix(np.arange(1, MORE_MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
+SHIFTS = mix(np.arange(10_001, MORE_MINIMA + 10_001, dtype=np.uint64))
 
 
 def word_hashes(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,13 +75,14 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint64), *sets]), np.cumsum([0, *map(len, sets)])
 
 
-def signatures(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(packed low bits, band keys) of every set; no set may be empty."""
-    minima = np.stack([np.minimum.reduceat(shingles * a + b, bounds[:-1]) for a, b in zip(FACTORS, SHIFTS)], axis=1)
+def signatures(shingles: np.ndarray, bounds: np.ndarray, count: int = MINIMA) -> tuple[np.ndarray, np.ndarray]:
+    """(packed low bits of ``count`` minima, band keys of the first ``MINIMA``) of every set; no set may be empty."""
+    hashes = zip(FACTORS[:count], SHIFTS[:count])
+    minima = np.stack([np.minimum.reduceat(shingles * a + b, bounds[:-1]) for a, b in hashes], axis=1)
     minima = mix(minima)
     low = (minima & np.uint64(2**BITS - 1)).reshape(len(minima), -1, 64 // BITS)
     packed = np.bitwise_or.reduce(low << (np.arange(64 // BITS, dtype=np.uint64) * np.uint64(BITS)), axis=2)
-    bands = minima.reshape(len(minima), -1, BAND_ROWS)
+    bands = minima[:, :MINIMA].reshape(len(minima), -1, BAND_ROWS)
     keys = np.zeros(bands.shape[:2], np.uint64) + np.arange(bands.shape[1], dtype=np.uint64)
     for row in range(BAND_ROWS):
         keys = mix(keys + bands[:, :, row])
@@ -112,15 +116,44 @@ def sign_documents(docs: DataFrame, width: int) -> DataFrame:
     return per_slice(docs, "text", schema, work, SLICE)
 
 
-def estimate(a: Column, b: Column) -> Column:
-    """Similarity from packed low bits, corrected for bits that agree by chance."""
+def estimate(a: Column, b: Column, count: int = MINIMA) -> Column:
+    """Similarity from packed low bits of ``count`` minima, corrected for bits that agree by chance."""
     ones = F.lit(int("01" * 32, 2))
-    words = []
-    for i in range(MINIMA * BITS // 64):
-        other = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
-        words.append(F.bit_count(other.bitwiseOR(F.shiftrightunsigned(other, 1)).bitwiseAND(ones)))
+
+    def differ(x: Column, y: Column) -> Column:
+        other = x.bitwiseXOR(y)
+        return F.bit_count(other.bitwiseOR(F.shiftrightunsigned(other, 1)).bitwiseAND(ones))
+
+    size = count * BITS // 64
+    if count == MINIMA:
+        unequal = reduce(Column.__add__, (differ(F.get(a, F.lit(i)), F.get(b, F.lit(i))) for i in range(size)))
+    else:  # spelled out, so many terms would make a method too long for Java to compile
+        unequal = F.aggregate(F.zip_with(a, b, differ), F.lit(0), Column.__add__)
+    chance = 2.0**-BITS
+    return (1 - unequal / count - chance) / (1 - chance)
+
+
+def may_reach(a: Column, b: Column, percent: int, count: int = MINIMA) -> Column:
+    """Whether the estimate is at most five standard errors below the similarity."""
     chance = 2.0**-BITS
-    return (1 - reduce(Column.__add__, words) / MINIMA - chance) / (1 - chance)
+    equal = chance + (1 - chance) * percent / 100
+    error = (equal * (1 - equal) / count) ** 0.5 / (1 - chance)
+    return estimate(a, b, count) >= percent / 100 - 5 * error
+
+
+def _longer_signatures(sets: DataFrame) -> DataFrame:
+    """``id, bits, bands`` of shingle sets, with the low bits of ``MORE_MINIMA`` minima."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                ids, lists = batch.slice(start, 500).columns
+                bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy())))
+                packed, keys = signatures(lists.flatten().to_numpy().view(np.uint64), bounds, MORE_MINIMA)
+                full = np.ones(len(ids), bool)
+                yield pa.RecordBatch.from_arrays([ids, _lists(packed, full), _lists(keys, full)], ["id", "bits", "bands"])
+
+    return sets.select("id", "shingles").mapInArrow(run, "id long, bits array<long>, bands array<long>")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -175,9 +208,8 @@ def near_duplicates(
     members = classes.select("id", "bits", F.explode("bands").alias("band"))
     pivots = members.groupBy("band").agg(F.min(F.struct("id", "bits")).alias("pivot"), F.count(F.lit(1)).alias("n"))
     members = stored(members.join(pivots.where("n > 1"), "band"), "shared-bands")
-    near = lambda a, b: estimate(F.col(a), F.col(b)) * 100 >= percent - 100 * MARGIN
     first = stored(
-        members.where((F.col("id") != F.col("pivot.id")) & near("bits", "pivot.bits"))
+        members.where((F.col("id") != F.col("pivot.id")) & may_reach(F.col("bits"), F.col("pivot.bits"), percent))
         .select(F.col("pivot.id").alias("a"), F.col("id").alias("b"))
         .distinct(),
         "pivot-pairs",
@@ -197,7 +229,7 @@ def near_duplicates(
     parts = stored(connected_components(wanted, edges(links)), "pivot-components")
 
     # In buckets that still hold several components, all outside the largest meet all others.
-    placed = members.select("band", "id", "bits").join(parts, "id")
+    placed = members.select("band", "id").join(parts, "id")
     counts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
     main = counts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
     apart = stored(
@@ -205,18 +237,21 @@ def near_duplicates(
     )
     # Without the sets left out first, some of the others have too little in common as well.
     shareable = _shareable(sets, _shareable(sets, apart.select("id").distinct(), percent).select("id"), percent)
-    apart = apart.join(shareable, "id")
+    longer = _longer_signatures(sets.join(shareable, "id", "left_semi"))
+    apart = stored(apart.join(shareable.join(longer, "id"), "id"), "apart-signed")
     outside = apart.where("component != main").select(
-        "band", *(F.col(c).alias(f"{c}_x") for c in ("bits", "component", "size", "common")), F.col("id").alias("x")
+        "band", *(F.col(c).alias(f"{c}_x") for c in ("bits", "bands", "component", "size", "common")), F.col("id").alias("x")
     )
     # Two sets share at most what either has in common with any other.
     possible = F.least("common", "common_x") * (100 + percent) >= (F.col("size") + F.col("size_x")) * percent
     crossing = (F.col("component") != F.col("component_x")) & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("x")))
+    both = F.col("bits"), F.col("bits_x")
+    # A pair that shares several buckets comes from one of them only.
+    once = F.col("band") == F.array_min(F.array_intersect("bands", "bands_x"))
     second = stored(
         apart.join(outside, "band")
-        .where(crossing & possible & near("bits", "bits_x"))
+        .where(crossing & possible & may_reach(*both, percent) & once & may_reach(*both, percent, MORE_MINIMA))
         .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
-        .distinct()
         .join(first, ["a", "b"], "left_anti"),
         "crossing-pairs",
     )
