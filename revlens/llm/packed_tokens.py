@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.text import read_table, stored, text_slices, tokenizer_file
-from revlens.llm.vocabulary import WordIds
+from revlens.llm.vocabulary import Ragged, SpacedWords, WordIds
 
 RANK_BITS = 512
 # No pre-token crosses a single space between two other characters: it starts with it.
@@ -91,11 +91,15 @@ class TextEncoder:
 
         self.model = Tokenizer.from_file(path)
         self.whole = [FIRST, *(t.content for t in self.model.get_added_tokens_decoder().values())]
+        self.words = SpacedWords(self.model)
         self.parts = WordIds(self._encode_parts)
 
-    def _encode_parts(self, parts: list[str]) -> list[list[int]]:
-        plain = [p[1:] if p.startswith(FIRST) else " " + p for p in parts]
-        return [x.ids for x in self.model.encode_batch_fast(plain, add_special_tokens=False)]
+    def _encode_parts(self, parts: list[str]) -> Ragged:
+        first = np.fromiter((p.startswith(FIRST) for p in parts), bool, len(parts))
+        texts = self.words.lists([parts[i][1:] for i in np.flatnonzero(first)])
+        words = self.words.encode([parts[i] for i in np.flatnonzero(~first)])
+        both = Ragged(np.append(texts.flat, words.flat), np.append(texts.sizes, words.sizes))
+        return both.take(np.argsort(np.argsort(~first, kind="stable")))
 
     def _cut(self, text: str) -> list[str]:
         """Parts of a text that can be encoded by themselves; texts that spell a special token stay whole."""

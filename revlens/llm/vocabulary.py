@@ -27,6 +27,11 @@ class Ragged:
         return Ragged(self.flat[np.repeat(shift, sizes) + np.arange(sizes.sum())], sizes)
 
 
+def ragged(lists: list[list[int]]) -> Ragged:
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return Ragged(np.fromiter(itertools.chain.from_iterable(lists), np.int32, sizes.sum()), sizes)
+
+
 def number_words(texts_words: list[list[str]]) -> tuple[list[str], np.ndarray]:
     """The distinct words of all texts, and each word's place among them, text after text."""
     numbers = dict.fromkeys(itertools.chain.from_iterable(texts_words))
@@ -64,13 +69,42 @@ class WordIds(dict):
         words = itertools.chain.from_iterable(texts_words)
         numbers = np.fromiter(map(self.__getitem__, words), np.int64, sum(map(len, texts_words)))
         ids = self.encode(self.fresh)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32, sizes.sum())
         self.fresh = []
-        self.table = Ragged(np.append(self.table.flat, flat), np.append(self.table.sizes, sizes))
+        self.table = Ragged(np.append(self.table.flat, ids.flat), np.append(self.table.sizes, ids.sizes))
         return numbers
 
 
+class SpacedWords:
+    """Ids of words that follow a space, by a tokenizers model.
+
+    Many words go into one call. In byte-level vocabularies each of them then
+    begins at a piece that starts with a space; where that does not give one
+    beginning for each word, every word is encoded by itself.
+    """
+
+    GROUP = 64
+
+    def __init__(self, model):
+        self.model = model
+        pieces = map(model.id_to_token, range(model.get_vocab_size()))
+        self.opens = np.array([(x or "").startswith("Ġ") for x in pieces])  # how byte-level pieces write a space
+
+    def lists(self, texts: list[str]) -> Ragged:
+        return ragged([x.ids for x in self.model.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def encode(self, words: list[str]) -> Ragged:
+        plain = np.fromiter((w != "" and " " not in w and w == w.strip() for w in words), bool, len(words))
+        joined = [words[i] for i in np.flatnonzero(plain)]
+        groups = [" " + " ".join(joined[i : i + self.GROUP]) for i in range(0, len(joined), self.GROUP)]
+        flat = self.lists(groups).flat
+        starts = np.flatnonzero(self.opens[flat])
+        if len(starts) != len(joined):
+            return self.lists([" " + w for w in words])
+        others = self.lists([" " + words[i] for i in np.flatnonzero(~plain)])
+        both = Ragged(np.append(flat, others.flat), np.append(np.diff(starts, append=len(flat)), others.sizes))
+        return both.take(np.argsort(np.argsort(~plain, kind="stable")))
+
+
 class Vocabulary:
     """One vocabulary file: a sentencepiece ``.model`` or a tokenizers ``.json``."""
 
@@ -81,7 +115,7 @@ class Vocabulary:
             model = SentencePieceProcessor(model_file=path)
             size = model.get_piece_size()
             self.fallback = np.array([model.is_byte(i) for i in range(size)])
-            encode = lambda words: model.encode(words, num_threads=1)
+            encode = lambda words: ragged(model.encode(words, num_threads=1))
         else:
             from tokenizers import Tokenizer
 
@@ -89,9 +123,7 @@ class Vocabulary:
             size = model.get_vocab_size()
             # A byte-level piece that is no whole character decodes to U+FFFD.
             self.fallback = np.array(["�" in x for x in model.decode_batch([[i] for i in range(size)])])
-            encode = lambda words: [
-                x.ids for x in model.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-            ]
+            encode = SpacedWords(model).encode
         self.words = WordIds(encode)
 
 
