@@ -22,7 +22,8 @@ from revlens.llm.vocabulary import Ragged, number_words
 
 MARK = "▁"  # how vocabularies write the space before a word
 MODEL = "piece_bpe_32k.model"
-SLICE = 3_000_000  # text bytes whose lattices are in memory at once
+SLICE = 3_000_000  # text bytes whose words are numbered together
+LATTICE = 300_000  # characters of distinct words whose lattices are in memory at once
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:
@@ -175,6 +176,32 @@ class Filtered:
         return Ragged(flat, counts)
 
 
+def sample_words(
+    lattice: PieceLattice, distinct: list[str], places: np.ndarray, seeds: np.ndarray, temperature: float
+) -> Ragged:
+    """Pieces of each word occurrence; ``places`` are the occurrences' numbers among the distinct words.
+
+    Words of similar length share a lattice, which is then filled in few steps.
+    """
+    lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
+    by_length = np.argsort(lengths, kind="stable")
+    rank = np.empty_like(by_length)
+    rank[by_length] = np.arange(len(distinct))
+    places = rank[places]
+    order = np.argsort(places, kind="stable")
+    places, seeds = places[order], seeds[order]
+    group = np.cumsum(lengths[by_length] + 1) // LATTICE
+    bounds = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+    found = []
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        rows = slice(*np.searchsorted(places, (a, b)))
+        filtered = Filtered(lattice, [distinct[i] for i in by_length[a:b]], temperature)
+        found.append(filtered.sample(places[rows] - a, seeds[rows]))
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    return Ragged(np.concatenate([x.flat for x in found]), np.concatenate([x.sizes for x in found])).take(back)
+
+
 def sample_texts(texts: pa.Array, keys: np.ndarray, path: str, temperature: float, seed: int) -> pa.Array:
     """A list of piece ids for each text; NULL for NULL."""
     words = [x.split(" ") if x is not None else [] for x in texts.to_pylist()]
@@ -185,7 +212,7 @@ def sample_texts(texts: pa.Array, keys: np.ndarray, path: str, temperature: floa
     seeds = mix(np.repeat(row_seeds, sizes) + order.astype(np.uint64))
     if not len(places):
         return pa.array([None if n == 0 else [] for n in sizes], pa.list_(pa.int32()))
-    pieces = Filtered(piece_lattice(path), distinct, temperature).sample(places, seeds)
+    pieces = sample_words(piece_lattice(path), distinct, places, seeds, temperature)
     ends = np.concatenate(([0], np.cumsum(pieces.sizes)))[np.concatenate(([0], np.cumsum(sizes)))]
     return pa.ListArray.from_arrays(
         pa.array(ends, pa.int32()), pa.array(pieces.flat), mask=pa.array(sizes == 0)
