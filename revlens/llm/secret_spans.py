@@ -72,7 +72,11 @@ def runs_p(value: str) -> float:
     """Chance that ordinary text changes as often between digits, capitals and small letters."""
     kinds = [0 if c.isdigit() else 1 if c.isupper() else 2 for c in value]
     n, changes = len(value) - 1, sum(a != b for a, b in zip(kinds, kinds[1:]))
-    return sum(math.comb(n, k) * WORD_CHANGES**k * (1 - WORD_CHANGES) ** (n - k) for k in range(changes, n + 1))
+    odds, rest, ways = math.log(WORD_CHANGES), math.log(1 - WORD_CHANGES), math.lgamma(n + 1)
+    tail = (
+        math.exp(ways - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * odds + (n - k) * rest) for k in range(changes, n + 1)
+    )
+    return min(1.0, math.fsum(tail))
 
 
 def serial_p(codes: np.ndarray) -> float:
@@ -87,7 +91,6 @@ def randomness_p(value: str, ordered: float = 0.001) -> float:
     name = encoding_of(value)
     if name is None:
         return 1.0
-    value = value[:4096]  # the exact binomial tail needs no more; longer strings decide the same way
     letters = ENCODINGS[name]
     codes = np.array([letters.index(c) for c in value])
     if serial_p(codes) < ordered:
