@@ -1,11 +1,12 @@
 """Secrets in text: known patterns, and strings too random to be words.
 
-Strings of 20 or more key characters that no pattern covers are tested against
-what ordinary names and joined words look like in their encoding: letters far
-from evenly used, few changes between digits and cases. Small p-values mean
-that a string is more random than such text. Long strings carry more evidence
-and so a larger share of the error budget; a document's findings are accepted
-together, so that the expected share of false ones stays under the level.
+Strings of 20 or more key characters that no pattern covers are scored by how
+much better even use of an encoding's alphabet explains them than a model of
+ordinary names, joined words, paths and numbers does. The stretch with the most
+evidence decides, so a key is found behind any filler. Small p-values mean that
+a string is more random than ordinary text. Long strings get a larger share of
+the error budget; a document's findings are accepted together, so that the
+expected share of false ones stays under the level.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -41,61 +43,77 @@ ENCODINGS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64_url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
-# Ordinary strings: squared letter shares sum to about this (English letters: 0.066),
-# and about this share of neighbours differ in kind (digit, capital, small letter).
-WORD_SQUARES, WORD_CUBES, WORD_CHANGES = 0.066, 0.0056, 0.2
+# Half bits of surprise, in base 36, of each letter a-z after a, b, ... z and at the start of a word,
+# from the pieces of a public multilingual vocabulary by their frequency.
+LETTER_PAIRS = (
+    "ga89heafagc696iai686bbefaf 7dge4fhh8ci5gh7gi7ad6hiiai 7hbg6hi69i89gh5gh9e6aiiieh 7fga3gdi5gidee7hi9ae9eghbh 9f97bccgdhg8a5fcd468gcdbeh "
+    "7hgg67gi5ii9gg5gi7e88ihhdi 8ghg4fb68ii9e88gi7ac9iiici 6fgg2hii6iiffd7hibf8cihidi bc899b9hhge8947cga77haifid 5iif3iiibhdiie5geg9i5iiiii "
+    "8ghi2gdf5igbf7ahic8bcheidh 7gg84cgi6ie6fh7eihaaafhi7i 59gf3ggi7iie9e77igbgaiiici 9i866d5h9gcegb9gih75cdiidh ecaagbcgdhc884bai5a96b9gfh "
+    "6igf5hg9aih7gh68i5b89iihdi hiiiiiiiiiibidiegdgf0iiiii 7gca3fch7icdba6fib98bdhiah ah9g5fg87icddf89gg749heidh 7hdg5gi55iidfg7fi7aaahehah "
+    "aaaa8daibhg796hai566hgifgh 6ihh2ihi5iigfi8higgggiiifi 5hhg5hi55ihfh86hiaageidhfi 9f7f7bid7iihdif4ihg3eficbi bdcd6hfi9hi98856ic5aiieggh "
+    "6gif2iig7ighfe7iiihc9ibi99 797999ba9dda9a98f977cc9hdg"
+).split()
+SIGNS = "+/_-"
+# How often a small letter, a capital, a digit or a sign follows each of them in ordinary strings.
+KIND_PAIRS = np.array([[0.86, 0.08, 0.02, 0.04], [0.33, 0.60, 0.03, 0.04], [0.06, 0.04, 0.75, 0.15], [0.50, 0.20, 0.20, 0.10]])
+# Ordinary strings also repeat characters or count up and down, and copy what came before.
+STEADY, COPIED = 0.2, 0.3
+COPY_AFTER = 4  # characters that must have occurred before in the same order
 MASK = "[SECRET]"
 
 
-def _below(z: float) -> float:
-    """Standard normal probability of a value under ``z``."""
-    return 0.5 * math.erfc(-z / math.sqrt(2))
-
-
-def encoding_of(value: str) -> str | None:
-    """The smallest encoding that has all characters of the value."""
-    return next((name for name, letters in ENCODINGS.items() if set(value) <= set(letters)), None)
-
-
-def uniformity_p(codes: np.ndarray, size: int) -> float:
-    """Chance that ordinary text uses the alphabet as evenly (chi-squared, normal approximation)."""
-    n, counts = len(codes), np.bincount(codes, minlength=size)
-    statistic = size / n * float((counts.astype(float) ** 2).sum()) - n
-    excess = size * WORD_SQUARES - 1
-    if excess <= 0:
-        return 1.0
-    spread = 2 * (size - 1) + 4 * n * size**2 * (WORD_CUBES - WORD_SQUARES**2)
-    return _below((statistic - (size - 1) - (n - 1) * excess) / math.sqrt(spread))
-
-
-def runs_p(value: str) -> float:
-    """Chance that ordinary text changes as often between digits, capitals and small letters."""
-    kinds = [0 if c.isdigit() else 1 if c.isupper() else 2 for c in value]
-    n, changes = len(value) - 1, sum(a != b for a, b in zip(kinds, kinds[1:]))
-    odds, rest, ways = math.log(WORD_CHANGES), math.log(1 - WORD_CHANGES), math.lgamma(n + 1)
-    tail = (
-        math.exp(ways - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * odds + (n - k) * rest) for k in range(changes, n + 1)
-    )
-    return min(1.0, math.fsum(tail))
-
-
-def serial_p(codes: np.ndarray) -> float:
-    """Chance that random characters correlate as strongly with their neighbours."""
-    a, b = codes[:-1] - codes[:-1].mean(), codes[1:] - codes[1:].mean()
-    scale = math.sqrt(float((a * a).sum() * (b * b).sum()))
-    return math.erfc(abs(float((a * b).sum())) / scale * math.sqrt(len(a) / 2)) if scale else 0.0
-
-
-def randomness_p(value: str, ordered: float = 0.001) -> float:
-    """Combined p-value of the battery; 1 for sequences that run in order, such as alphabets."""
-    name = encoding_of(value)
-    if name is None:
-        return 1.0
-    letters = ENCODINGS[name]
-    codes = np.array([letters.index(c) for c in value])
-    if serial_p(codes) < ordered:
+def _ordinary_pairs() -> np.ndarray:
+    """Probability of each ASCII character after each other one in ordinary strings, without copies."""
+    letters = np.array([[0.5 ** (int(x, 36) / 2) for x in row] for row in LETTER_PAIRS])
+    letters /= letters.sum(axis=1, keepdims=True)
+    groups = [string.ascii_lowercase, string.ascii_uppercase, string.digits, SIGNS]
+    table = np.zeros((128, 128))
+    for i, before in enumerate(groups):
+        for j, after in enumerate(groups):
+            if j > 1:
+                shares = np.full((len(before), len(after)), 1 / len(after))
+            elif i > 1 or (i, j) == (0, 1):  # a new word
+                shares = np.tile(letters[26], (len(before), 1))
+            else:
+                shares = letters[:26]
+            table[np.ix_([*map(ord, before)], [*map(ord, after)])] = KIND_PAIRS[i, j] * shares
+    return table
+
+
+ORDINARY = _ordinary_pairs()
+OUTSIDE = -1e4  # score of a character that an encoding lacks; no stretch reaches across it
+GAINS = np.array([[-math.log(len(x)) if chr(c) in x else OUTSIDE for c in range(128)] for x in ENCODINGS.values()])
+
+
+def surprise(codes: np.ndarray) -> np.ndarray:
+    """Negative log probability of each character after the first in an ordinary string."""
+    steps = np.diff(codes)
+    steady = np.concatenate(([False], steps[1:] == steps[:-1]))
+    chance = (1 - STEADY) * ORDINARY[codes[:-1], codes[1:]] + STEADY * steady
+    if len(codes) > COPY_AFTER:
+        # The latest earlier place with the same characters before it foretells the next one.
+        windows = np.zeros(len(codes) - COPY_AFTER, np.int64)
+        for k in range(COPY_AFTER):
+            windows = windows * 128 + codes[k : k + len(windows)]
+        order = np.argsort(windows, kind="stable")
+        again = np.flatnonzero(windows[order[1:]] == windows[order[:-1]])
+        here, earlier = order[again + 1] + COPY_AFTER, order[again] + COPY_AFTER
+        chance[here - 1] = (1 - COPIED) * chance[here - 1] + COPIED * (codes[here] == codes[earlier])
+    return -np.log(chance)
+
+
+def randomness_p(value: str) -> float:
+    """Bound on the chance that an ordinary string has a stretch that looks as random in any encoding.
+
+    A likelihood ratio exceeds ``x`` with a chance of at most ``1 / x``; the
+    bound adds this up over all encodings and places where a stretch may start.
+    """
+    codes = np.frombuffer(value.encode("ascii"), np.uint8).astype(np.int64)
+    if len(codes) < 2:
         return 1.0
-    return min(1.0, 2 * min(uniformity_p(codes, len(letters)), runs_p(value)))
+    sums = np.cumsum(surprise(codes) + GAINS[:, codes[1:]], axis=1)
+    lowest = np.minimum.accumulate(np.concatenate((np.zeros((len(sums), 1)), sums[:, :-1]), axis=1), axis=1)
+    return min(1.0, len(ENCODINGS) * len(codes) * math.exp(-max(0.0, float((sums - lowest).max()))))
 
 
 def accepted(p_values: list[float], lengths: list[int], level: float) -> list[bool]:
