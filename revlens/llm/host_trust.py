@@ -1,9 +1,9 @@
 """URL verdicts from host rules and from trust that spreads over links.
 
 Rules decide the URLs they fit. For the others, trust flows along links from
-hosts that the rules mostly allow, and distrust flows against the links from
-hosts that they mostly block: who links to a blocked host is suspect, while a
-blocked host's link to somebody says nothing about them.
+hosts with allowed pages, and distrust flows against the links from hosts with
+blocked pages, each by the share of these pages: who links to a blocked host is
+suspect, while a blocked host's link to somebody says nothing about them.
 """
 
 from __future__ import annotations
@@ -97,11 +97,13 @@ def judge_urls(
 ) -> DataFrame:
     """``id, host, path, rule, verdict, trust, distrust`` for every page.
 
-    A host is a seed if a rule allows, or blocks, at least half of its pages.
-    Without a rule, a URL is blocked if distrust makes up more than
-    ``most_distrust`` of its host's score; hosts that neither reaches are
-    allowed. NULL URLs have an empty host, which is no host of the graph;
-    repeated pages are judged alike.
+    A host starts with the share of its pages that rules allow as trust, and
+    with the share that they block as distrust. Without a rule, a URL is blocked
+    if distrust makes up more than ``most_distrust`` of its host's score; hosts
+    that neither reaches are allowed. Where rules block fewer than half of a
+    host's pages, that alone does not count against its other pages. NULL URLs
+    have an empty host, which is no host of the graph; repeated pages are judged
+    alike.
     """
     host, path = host_and_path(F.col(url_column))
     placed = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"))
@@ -111,15 +113,19 @@ def judge_urls(
     hosts = ruled.where("host != ''").groupBy("host").agg(
         F.count(F.lit(1)).alias("n"), *(F.count_if(F.col("by_rule") == v).alias(v) for v in ("allow", "block"))
     )
-    side = F.when(F.col("block") * 2 >= F.col("n"), "distrust").when(F.col("allow") * 2 >= F.col("n"), "trust")
-    seeds = hosts.select(side.alias("side"), "host", F.lit(1.0).alias("mass")).where("side IS NOT NULL")
+    hosts = stored(hosts.select("host", *((F.col(v) / F.col("n")).alias(v) for v in ("allow", "block"))), "host-shares")
+    seeds = hosts.select(F.lit("trust").alias("side"), "host", F.col("allow").alias("mass")).unionByName(
+        hosts.select(F.lit("distrust").alias("side"), "host", F.col("block").alias("mass"))
+    )
     links = stored(host_links(pages.select(host.alias("host"), F.col(html_column).alias("html")), "host", "html"), "host-links")
     both = links.select(F.lit("trust").alias("side"), "src", "dst", "weight").unionByName(
         links.select(F.lit("distrust").alias("side"), F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     )
     score = lambda name: F.coalesce(F.sum(F.when(F.col("side") == name, F.col("score"))), F.lit(0.0)).alias(name)
-    scores = stored(spread(seeds, both).groupBy("host").agg(score("trust"), score("distrust")), "host-scores")
-    blocked = F.col("distrust") > most_distrust * (F.col("trust") + F.col("distrust"))
+    spread_scores = spread(seeds.where("mass > 0"), both).groupBy("host").agg(score("trust"), score("distrust"))
+    scores = stored(spread_scores.join(hosts.select("host", "block"), "host", "left"), "host-scores")
+    against = F.col("distrust") - F.when(F.col("block") < 0.5, F.col("block")).otherwise(0.0)
+    blocked = against > most_distrust * (F.col("trust") + against)
     verdict = F.coalesce("by_rule", F.when(blocked, "block").otherwise("allow"))
     return ruled.join(scores, "host", "left").select(
         F.col("id").alias(id_column), "host", "path", "rule", verdict.alias("verdict"),

@@ -117,6 +117,14 @@ def test_trust_follows_links_and_distrust_turns_back(spark):
     assert (got[8].rule, got[9].rule, got[7].host, got[3].path) == ("www.example.com/en/", "example.com/en/", "", "")
 
 
+def test_partly_blocked_hosts_spread_distrust(spark):
+    rows = [(i, f"http://many.net/{path}/", None) for i, path in enumerate(["es", "en", "de", "it"])]
+    rows += [(4, "http://fan.org/", "<a href=http://many.net/es/>"), (5, "http://other.org/", None)]
+    got = {r.page_id: r for r in host_trust.judge_urls(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert {i for i, r in got.items() if r.verdict == "block"} == {0, 4}
+    assert (got[1].distrust, got[4].distrust) == (0.25, pytest.approx(0.85 * 0.25))
+
+
 def test_neighbours_have_high_recall_and_exact_scores(spark):
     centres = RNG.normal(size=(40, 16))
     vectors = centres[RNG.integers(0, 40, 1500)] + 0.4 * RNG.normal(size=(1500, 16))
