@@ -64,27 +64,32 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance:
     """``side, host, score``: personalised PageRank of each side's seeds over its own links.
 
     ``seeds`` has (side, host, mass), ``links`` (side, src, dst, weight). Mass
-    moves on from host to host, damped each time, until less than ``tolerance``
-    of it is on the move; the score is all that has passed through a host. A
-    host without links ends its mass there, which scales every score alike.
+    moves on from host to host, damped each time; the score is all that has
+    passed through a host. It ends when no host of either side receives more
+    than ``tolerance`` of its own score, so every host that links reach has one,
+    whatever else the table holds. A host without links ends its mass there,
+    which scales every score alike.
     """
     ensure_checkpoint_dir(seeds.sparkSession)
     total = links.groupBy("side", "src").agg(F.sum("weight").alias("total"))
     steps = stored(links.join(total, ["side", "src"]).withColumn("share", damping * F.col("weight") / F.col("total")), "links")
-    moving = seeds.select("side", "host", "mass").checkpoint(eager=True)
-    passed, start = moving, moving.agg(F.sum("mass")).first()[0] or 0.0
-    on_the_move = start
-    while on_the_move > tolerance * start:
-        moving = (
+    scores = seeds.select("side", "host", F.col("mass").alias("score"), F.col("mass").alias("moving")).checkpoint(eager=True)
+    most = 1.0
+    while most > tolerance:
+        arriving = (
             steps.select("side", F.col("src").alias("host"), "dst", "share")
-            .join(moving, ["side", "host"])
-            .groupBy("side", F.col("dst").alias("host"))
-            .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
+            .join(scores.where("moving > 0"), ["side", "host"])
+            .select("side", F.col("dst").alias("host"), (F.col("moving") * F.col("share")).alias("moving"))
+        )
+        scores = (
+            scores.select("side", "host", "score", F.lit(0.0).alias("moving"))
+            .unionByName(arriving.withColumn("score", F.col("moving")))
+            .groupBy("side", "host")
+            .agg(F.sum("score").alias("score"), F.sum("moving").alias("moving"))
             .checkpoint(eager=True)
         )
-        on_the_move = moving.agg(F.sum("mass")).first()[0] or 0.0
-        passed = passed.unionByName(moving)
-    return passed.groupBy("side", "host").agg(F.sum("mass").alias("score"))
+        most = scores.where("score > 0").agg(F.max(F.col("moving") / F.col("score"))).first()[0] or 0.0
+    return scores.select("side", "host", "score")
 
 
 def judge_urls(

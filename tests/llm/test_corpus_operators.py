@@ -125,6 +125,14 @@ def test_partly_blocked_hosts_spread_distrust(spark):
     assert (got[1].distrust, got[4].distrust) == (0.25, pytest.approx(0.85 * 0.25))
 
 
+def test_distrust_reaches_far_hosts_in_large_tables(spark):
+    rows = [(i, f"http://site{i}.com/", None) for i in range(2000)] + [(3000, "http://bad.net/es/", None)]
+    chain = ["bad.net", "one.org", "two.org", "three.org"]
+    rows += [(3000 + i, f"http://{chain[i]}/", f"<a href=http://{chain[i - 1]}/>") for i in (1, 2, 3)]
+    got = host_trust.judge_urls(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    assert {r.page_id for r in got.where("verdict = 'block'").collect()} == {3000, 3001, 3002, 3003}
+
+
 def test_neighbours_have_high_recall_and_exact_scores(spark):
     centres = RNG.normal(size=(40, 16))
     vectors = centres[RNG.integers(0, 40, 1500)] + 0.4 * RNG.normal(size=(1500, 16))
