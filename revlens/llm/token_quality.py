@@ -32,18 +32,24 @@ class Band:
     min_entropy_share: float
 
 
-# Public vocabularies hold mostly Latin pieces; other scripts take about a token
-# per character or several bytes for each, so their bands start lower. Entropy
-# is a share of the most that the document's token count allows; ordinary
-# prose stays over one half even in long documents.
+# Bands lie between clean text (messages and short sentences in 50 languages) and noise
+# (random letters of the script, bytes read in a wrong encoding), as measured
+# with the default vocabulary. It spells Telugu, Malayalam, Gujarati and Sinhala
+# largely in bytes, so they have a band of their own; alphabets that it spells
+# in nothing but bytes are ``other``, where noise measures the same as text. Text
+# without letters is never kept. Entropy is a share of the most that the
+# document's token count allows.
 BANDS = {
     "latin": Band(1.3, 9.0, 0.15, 0.3),
-    "greek": Band(0.5, 6.0, 0.8, 0.3),
-    "cyrillic": Band(0.5, 6.0, 0.8, 0.3),
-    "semitic": Band(0.4, 6.0, 0.95, 0.3),
-    "indic": Band(0.2, 6.0, 1.0, 0.25),
-    "east_asian": Band(0.2, 4.0, 1.0, 0.25),
-    "other": Band(0.2, 9.0, 1.0, 0.3),
+    "greek": Band(0.6, 6.0, 0.4, 0.3),
+    "cyrillic": Band(1.15, 6.0, 0.4, 0.3),
+    "semitic": Band(0.6, 6.0, 0.5, 0.3),
+    "caucasian": Band(0.6, 6.0, 0.4, 0.3),
+    "indic": Band(0.52, 6.0, 0.62, 0.25),
+    "indic_bytes": Band(0.33, 6.0, 0.85, 0.25),
+    "east_asian": Band(0.42, 4.0, 0.5, 0.25),
+    "other": Band(0.2, 9.0, 1.0, 0.25),
+    "none": Band(float("inf"), float("inf"), 0.0, 1.0),
 }
 SCRIPTS = tuple(BANDS)
 # First and last code point of the blocks that hold each script's letters.
@@ -52,11 +58,18 @@ SCRIPT_BLOCKS = {
     "greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
     "cyrillic": [(0x400, 0x52F)],
     "semitic": [(0x590, 0x77F), (0x8A0, 0x8FF)],
-    "indic": [(0x900, 0xDFF), (0xE00, 0xFFF), (0x1000, 0x109F), (0x1780, 0x17FF)],
-    "east_asian": [(0x1100, 0x11FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xAC00, 0xD7AF)],
+    "caucasian": [(0x530, 0x58F), (0x10A0, 0x10FF)],
+    "indic": [
+        (0x900, 0x9FF), (0xB80, 0xBFF), (0xC80, 0xCFF), (0xE00, 0xE7F), (0xF00, 0xFFF), (0x1000, 0x109F), (0x1780, 0x17FF)
+    ],
+    "indic_bytes": [(0xA80, 0xAFF), (0xC00, 0xC7F), (0xD00, 0xDFF)],
+    "east_asian": [
+        (0x1100, 0x11FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xAC00, 0xD7AF), (0xFF66, 0xFFDC), (0x20000, 0x323AF)
+    ],
 }
-NO_SCRIPT = len(SCRIPTS)
-SCRIPT_OF = np.full(65536, NO_SCRIPT, np.uint8)
+NO_SCRIPT = SCRIPTS.index("none")
+# The last entry stands for all code points from there on, which are no letters.
+SCRIPT_OF = np.array([SCRIPTS.index("other") if chr(c).isalpha() else NO_SCRIPT for c in range(0x323B1)], np.uint8)
 for _name, _blocks in SCRIPT_BLOCKS.items():
     for _first, _last in _blocks:
         SCRIPT_OF[_first : _last + 1] = SCRIPTS.index(_name)
@@ -68,10 +81,10 @@ MEASURES = (
 
 
 def main_script(text: str) -> str:
-    """The script of most letters in the text; ``other`` without letters of a known one."""
+    """The script of most letters in the text; ``none`` without letters."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    counts = np.bincount(SCRIPT_OF[np.minimum(points, 65535)], minlength=NO_SCRIPT + 1)[:NO_SCRIPT]
-    return SCRIPTS[int(counts.argmax())] if counts.any() else "other"
+    counts = np.bincount(SCRIPT_OF[np.minimum(points, len(SCRIPT_OF) - 1)], minlength=NO_SCRIPT + 1)[:NO_SCRIPT]
+    return SCRIPTS[int(counts.argmax())] if counts.any() else "none"
 
 
 def repeated_window_words(codes: np.ndarray, width: int = 5) -> int:
