@@ -6,13 +6,15 @@ makes them a link. Places where tokens of both end cut a text into groups; the
 product of the two token-group matrices links all tokens of a group.
 
 No token of either vocabulary crosses a space between two other characters, so
-texts are aligned word by word, and each distinct word of a slice once.
+texts are aligned word by word, and a worker remembers the words it has seen.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 from revlens.llm.packed_tokens import CUT
 from revlens.llm.text import read_table, stored, text_slices, tokenizer_file
-from revlens.llm.vocabulary import Ragged, SpacedWords, number_words, ragged
+from revlens.llm.vocabulary import Ragged, SpacedWords, ragged
 
 SPACE_MARK = "▁"
+SLICE = 2_000_000  # text bytes aligned together, and in one stored block
 LINKS = ("end", "overlap", "group")
 
 
@@ -103,62 +106,122 @@ def pieces(path: str) -> Pieces:
 def exact(ids: Ragged, vocabulary: Pieces, words: list[bytes]) -> np.ndarray:
     """Which words come out of their tokens byte for byte."""
     spelled = vocabulary.bytes.take(ids.flat)
-    ends = np.concatenate(([0], np.cumsum(spelled.sizes)))[np.concatenate(([0], np.cumsum(ids.sizes)))].tolist()
-    data = spelled.flat.tobytes()
+    ends = np.concatenate(([0], np.cumsum(spelled.sizes)))[np.concatenate(([0], np.cumsum(ids.sizes)))]
+    data, sizes = spelled.flat.tobytes(), np.fromiter(map(len, words), np.int64, len(words))
+    if (np.diff(ends) == sizes).all() and data == b"".join(words):
+        return np.ones(len(words), bool)
+    ends = ends.tolist()
     return np.fromiter((data[a:b] == w for a, b, w in zip(ends, ends[1:], words)), bool, len(words))
 
 
-class AlignedWords:
-    """Distinct words with their tokens in both vocabularies, groups and links.
+@dataclass
+class Alignment:
+    """Words' token counts in both vocabularies, links and groups, and whether both spell the word byte for byte.
 
-    ``links`` holds a pair of ids as one number, first id times 2^32 plus second.
-    Words that either vocabulary can't spell byte for byte are not ``fine``.
+    A link is a pair of ids as one number: first id times 2^32 plus second.
     """
 
-    def __init__(self, words: list[str], first: Pieces, second: Pieces, kind: str):
-        spaced = [b" " + w.encode() for w in words]
-        a, b = first.encode(words), second.encode(words)
-        self.fine = exact(a, first, spaced) & exact(b, second, spaced)
-        kept = np.flatnonzero(self.fine)
-        a, b = a.take(kept), b.take(kept)
-        self.n_a, self.n_b = self._spread(a.sizes), self._spread(b.sizes)
-
-        sizes_a, sizes_b = first.bytes.sizes[a.flat], second.bytes.sizes[b.flat]
-        ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
-        n_bytes = int(ends_a[-1]) if len(ends_a) else 0
-        both = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
-        if kind == "group":
-            one_a, one_b = np.ones_like(group_a), np.ones_like(group_b)
-            rows, columns, _ = Incidence(group_a, one_a, len(both)).times(Incidence(group_b, one_b, len(both)).transposed())
-        else:
-            covered = np.arange(n_bytes)
-            rows, columns, _ = Incidence(covered, sizes_a, n_bytes).times(Incidence(covered, sizes_b, n_bytes).transposed())
-            if kind == "end":
-                together = ends_a[rows] == ends_b[columns]
-                rows, columns = rows[together], columns[together]
-        word_of_token = np.repeat(kept, a.sizes)
-        pairs = (a.flat[rows].astype(np.int64) << 32) | b.flat[columns]
-        self.links = Ragged(pairs, np.bincount(word_of_token[rows], minlength=len(words)))
-
-        # Each group as text: ids of the first vocabulary, a bar, ids of the second.
-        texts = []
-        id_a, id_b = list(map(str, a.flat.tolist())), list(map(str, b.flat.tolist()))
-        cut_a = np.searchsorted(group_a, np.arange(len(both) + 1)).tolist()
-        cut_b = np.searchsorted(group_b, np.arange(len(both) + 1)).tolist()
-        for i in range(len(both)):
-            texts.append(f"{','.join(id_a[cut_a[i] : cut_a[i + 1]])}|{','.join(id_b[cut_b[i] : cut_b[i + 1]])}")
-        word_ends = np.concatenate(([0], np.cumsum(a.sizes)))
-        per_word = np.diff(np.searchsorted(cut_a, word_ends))
-        self.n_groups = self._spread(per_word)
-        stops = np.cumsum(self.n_groups).tolist()
-        self.groups = [";".join(texts[e - n : e]) for e, n in zip(stops, self.n_groups.tolist())]
-
-    def _spread(self, values: np.ndarray) -> np.ndarray:
-        """Values of the fine words at their places among all words, others 0."""
-        every = np.zeros(len(self.fine), np.int64)
-        every[self.fine] = values
-        return every
+    fine: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    links: Ragged
+    groups: list[str]
+
+    def __add__(self, other: Alignment) -> Alignment:
+        arrays = [np.append(getattr(self, x), getattr(other, x)) for x in ("fine", "n_a", "n_b", "n_groups")]
+        links = [np.append(getattr(self.links, x), getattr(other.links, x)) for x in ("flat", "sizes")]
+        return Alignment(*arrays, Ragged(*links), self.groups + other.groups)
+
+
+def align_words(words: list[str], first: Pieces, second: Pieces, kind: str) -> Alignment:
+    """Align the tokens of words that follow a space."""
+    spaced = [b" " + w.encode() for w in words]
+    a, b = first.encode(words), second.encode(words)
+    fine = exact(a, first, spaced) & exact(b, second, spaced)
+    kept = np.flatnonzero(fine)
+    a, b = a.take(kept), b.take(kept)
+    sizes_a, sizes_b = first.bytes.sizes[a.flat], second.bytes.sizes[b.flat]
+    ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
+    n_bytes = int(ends_a[-1]) if len(ends_a) else 0
+    closes = np.zeros(n_bytes + 1, np.int8)
+    closes[ends_a] += 1
+    closes[ends_b] += 1
+    both = np.flatnonzero(closes == 2)
+    group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
+    if kind == "group":
+        one_a, one_b = np.ones_like(group_a), np.ones_like(group_b)
+        rows, columns, _ = Incidence(group_a, one_a, len(both)).times(Incidence(group_b, one_b, len(both)).transposed())
+    else:
+        covered = np.arange(n_bytes)
+        rows, columns, _ = Incidence(covered, sizes_a, n_bytes).times(Incidence(covered, sizes_b, n_bytes).transposed())
+        if kind == "end":
+            together = ends_a[rows] == ends_b[columns]
+            rows, columns = rows[together], columns[together]
+    pairs = (a.flat[rows].astype(np.int64) << 32) | b.flat[columns]
+
+    def every(values: np.ndarray) -> np.ndarray:
+        spread = np.zeros(len(words), np.int64)
+        spread[kept] = values
+        return spread
+
+    token_ends = np.concatenate(([0], np.cumsum(a.sizes)))
+    n_groups = every(np.diff(np.searchsorted(both, np.concatenate(([0], ends_a))[token_ends], side="right")))
+    texts, stops = group_texts(a.flat, b.flat, group_a, group_b), np.cumsum(n_groups)
+    return Alignment(
+        fine,
+        every(a.sizes),
+        every(b.sizes),
+        n_groups,
+        Ragged(pairs, np.bincount(np.repeat(kept, a.sizes)[rows], minlength=len(words))),
+        [texts[e - 1] if n == 1 else ";".join(texts[e - n : e]) for e, n in zip(stops.tolist(), n_groups.tolist())],
+    )
+
+
+def group_texts(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> list[str]:
+    """Each group's ids of the first vocabulary, a bar, and those of the second: ``a1,a2|b1``."""
+    sides = []
+    for ids, group in ((a, group_a), (b, group_b)):
+        cuts = [*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(ids)]
+        names = list(map(str, ids.tolist()))
+        sides.append([names[x] if y - x == 1 else ",".join(names[x:y]) for x, y in zip(cuts, cuts[1:])])
+    return list(map("|".join, zip(*sides)))
+
+
+class AlignedWords(dict):
+    """Words aligned when first seen; the dict gives each word's place in ``known``.
+
+    The memory is emptied when it holds ``limit`` words; that changes speed only.
+    """
+
+    def __init__(self, first: str, second: str, kind: str, limit: int = 400_000):
+        self.align = lambda words: align_words(words, pieces(first), pieces(second), kind)
+        self.limit = limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.fresh, self.known = [], self.align([])
+
+    def __missing__(self, word: str) -> int:
+        self.fresh.append(word)
+        number = self[word] = len(self)
+        return number
+
+    def number(self, texts: list[list[str]]) -> np.ndarray:
+        """The place of every word, text after text; ``known`` then has all of them."""
+        if len(self) > self.limit:
+            self.forget()
+        words = itertools.chain.from_iterable(texts)
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, sum(map(len, texts)))
+        self.known, self.fresh = self.known + self.align(self.fresh), []
+        return numbers
+
+
+@functools.lru_cache(maxsize=1)
+def aligned_words(first: str, second: str, kind: str) -> AlignedWords:
+    """The worker's memory of aligned words."""
+    return AlignedWords(first, second, kind)
 
 
 def align_tokens(
@@ -190,10 +253,10 @@ def align_tokens(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for rows in text_slices(batch, "text"):
+            for rows in text_slices(batch, "text", SLICE):
                 texts = [CUT.split(x) if x else [] for x in rows.column(1).to_pylist()]
-                words, numbers = number_words(texts)
-                aligned = AlignedWords(words, pieces(first), pieces(second), links)
+                memory = aligned_words(first, second, links)
+                numbers, aligned = memory.number(texts), memory.known
                 sizes = np.fromiter(map(len, texts), np.int64, len(texts))
                 ends = np.concatenate(([0], np.cumsum(sizes)))
                 bad = np.concatenate(([0], np.cumsum(~aligned.fine[numbers])))[ends]
