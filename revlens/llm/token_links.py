@@ -27,7 +27,7 @@ from revlens.llm.text import read_table, stored, text_slices, tokenizer_file
 from revlens.llm.vocabulary import Ragged, SpacedWords, ragged
 
 SPACE_MARK = "▁"
-SLICE = 2_000_000  # text bytes aligned together, and in one stored block
+SLICE = 1_000_000  # text bytes aligned together, and in one block
 LINKS = ("end", "overlap", "group")
 
 
@@ -194,7 +194,7 @@ class AlignedWords(dict):
     The memory is emptied when it holds ``limit`` words; that changes speed only.
     """
 
-    def __init__(self, first: str, second: str, kind: str, limit: int = 400_000):
+    def __init__(self, first: str, second: str, kind: str, limit: int = 200_000):
         self.align = lambda words: align_words(words, pieces(first), pieces(second), kind)
         self.limit = limit
         self.forget()
@@ -224,6 +224,27 @@ def aligned_words(first: str, second: str, kind: str) -> AlignedWords:
     return AlignedWords(first, second, kind)
 
 
+def block_columns(texts: list[str | None], memory: AlignedWords) -> list[pa.Array]:
+    """Per text: tokens of both vocabularies, groups, links and group texts; then the links of all texts by pair."""
+    words = [CUT.split(x) if x else [] for x in texts]
+    numbers, known = memory.number(words), memory.known
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    bad = np.concatenate(([0], np.cumsum(~known.fine[numbers])))[np.concatenate(([0], np.cumsum(sizes)))]
+    fine = np.diff(bad) == 0
+    numbers, sizes = numbers[np.repeat(fine, sizes)], np.where(fine, sizes, 0)
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+
+    def per_text(values: np.ndarray) -> pa.Array:
+        return pa.array(np.diff(np.concatenate(([0], np.cumsum(values[numbers])))[ends]))
+
+    chosen = list(map(known.groups.__getitem__, numbers.tolist()))
+    groups = [";".join(chosen[a:b]) for a, b in zip(ends.tolist(), ends[1:].tolist())]
+    found = known.links.take(numbers).flat
+    pairs, places, counts = np.unique(found, return_inverse=True, return_counts=True)
+    totals = [per_text(x) for x in (known.n_a, known.n_b, known.n_groups, known.links.sizes)]
+    return [*totals, pa.array(groups, pa.string()), pa.array(places.astype(np.int32)), pa.array(pairs), pa.array(counts)]
+
+
 def align_tokens(
     docs: DataFrame,
     first: str,
@@ -232,14 +253,14 @@ def align_tokens(
     text_column: str = "text",
     links: str = "end",
 ) -> DataFrame:
-    """Encode each text, after a space, with two vocabularies, align the tokens and store the result.
+    """Encode each text, after a space, with two vocabularies and align the tokens.
 
     ``first`` is a byte-level tokenizers file, ``second`` a sentencepiece file.
     ``links`` says which tokens are linked: those that end together, overlap or
-    share a group. Each stored row is a block of documents: their ids, token,
-    group and link counts and groups (``a1,a2|b1;a3|b2``), then all links in
-    order as numbers into the block's distinct ``pairs``, and how often each
-    pair occurs there. Special tokens' strings are plain text.
+    share a group. Each row is a block of documents: their ids, token, group and
+    link counts and groups (``a1,a2|b1;a3|b2``), then all links in order as
+    numbers into the block's distinct ``pairs``, and how often each pair occurs
+    there. Special tokens' strings are plain text.
 
     Texts that are NULL, empty or not spelled byte for byte by both vocabularies
     have no tokens. Repeated rows and NULL ids are kept; other columns are not.
@@ -254,32 +275,14 @@ def align_tokens(
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows in text_slices(batch, "text", SLICE):
-                texts = [CUT.split(x) if x else [] for x in rows.column(1).to_pylist()]
-                memory = aligned_words(first, second, links)
-                numbers, aligned = memory.number(texts), memory.known
-                sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-                ends = np.concatenate(([0], np.cumsum(sizes)))
-                bad = np.concatenate(([0], np.cumsum(~aligned.fine[numbers])))[ends]
-                fine = np.diff(bad) == 0
-                numbers, sizes = numbers[np.repeat(fine, sizes)], np.where(fine, sizes, 0)
-                ends = np.concatenate(([0], np.cumsum(sizes)))
-
-                def per_text(values: np.ndarray) -> np.ndarray:
-                    return np.diff(np.concatenate(([0], np.cumsum(values[numbers])))[ends])
-
-                found = aligned.links.take(numbers)
-                pairs, places, pair_counts = np.unique(found.flat, return_inverse=True, return_counts=True)
-                chosen = list(map(aligned.groups.__getitem__, numbers.tolist()))
-                groups = [";".join(chosen[a:b]) for a, b in zip(ends.tolist(), ends[1:].tolist())]
-                arrays = [rows.column(0), per_text(aligned.n_a), per_text(aligned.n_b), per_text(aligned.n_groups)]
-                arrays += [per_text(aligned.links.sizes), pa.array(groups, pa.string()), places.astype(np.int32), pairs, pair_counts]
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in map(pa.array, arrays)]
+                arrays = [rows.column(0), *block_columns(rows.column(1).to_pylist(), aligned_words(first, second, links))]
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in arrays]
                 yield pa.RecordBatch.from_arrays([pa.array([block]), *lists], names)
                 block += 1
 
     names = ["block", "ids", "n_a", "n_b", "n_groups", "n_links", "groups", "links", "pairs", "pair_counts"]
     wanted = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return stored(wanted.mapInArrow(run, schema), "token-links")
+    return wanted.mapInArrow(run, schema)
 
 
 def count_links(blocks: DataFrame) -> DataFrame:
@@ -293,10 +296,11 @@ def count_links(blocks: DataFrame) -> DataFrame:
 
 
 def weigh_links(blocks: DataFrame) -> DataFrame:
-    """Per document of the stored ``blocks``: its number of best links and the sum of its links' corpus counts.
+    """Per document of ``blocks``: its number of best links and the sum of its links' corpus counts.
 
-    Documents are named by their block and place in it. Each block looks up its
-    distinct pairs once, so a pair found in every text takes one row a block.
+    Store the blocks first: they are read three times here. Documents are named
+    by their block and place in it. Each block looks up its distinct pairs once,
+    so a pair found in every text takes one row a block.
     """
     own = blocks.select(F.col("block").alias("of_block"), F.posexplode("pairs").alias("place", "pair"))
     known = own.join(count_links(blocks), "pair").select("of_block", "place", "n", "best")
@@ -321,10 +325,11 @@ def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Align the tokens of every document in the folder and weigh its links by the whole corpus."""
     docs = read_table(spark, folder, "documents")
     blocks = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    fields = F.arrays_zip("ids", "n_a", "n_b", "n_groups", "n_links", "groups")
+    # The groups take several times the text's room; their digests are enough here.
+    digests = F.transform("groups", lambda x: F.when(x == "", "").otherwise(F.sha2(x, 256)))
+    blocks = stored(blocks.withColumn("groups_sha256", digests).drop("groups"), "token-links")
+    fields = F.arrays_zip("ids", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
     rows = blocks.select("block", F.posexplode(fields).alias("place", "x")).select("block", "place", "x.*")
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    rows = rows.withColumn("groups_sha256", digest).drop("groups")
     return rows.join(weigh_links(blocks), ["block", "place"]).select(
         F.col("ids").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

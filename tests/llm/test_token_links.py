@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from revlens.llm.text import tokenizer_file
+from revlens.llm.text import stored, tokenizer_file
 from revlens.llm.token_links import Incidence, align_tokens, pieces, weigh_links
 
 FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -63,7 +63,7 @@ def directly(kind):
 @pytest.mark.parametrize("kind", ["end", "overlap", "group"])
 def test_alignment_equals_comparing_all_tokens(spark, kind):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").withColumn("block", F.lit("clash"))
-    blocks = align_tokens(docs.repartition(3), *map(tokenizer_file, FILES), links=kind)
+    blocks = stored(align_tokens(docs.repartition(3), *map(tokenizer_file, FILES), links=kind), "test")
     weights = {(r.block, r.place): (r.n_best, r.count_sum) for r in weigh_links(blocks).collect()}
     expected = directly(kind)
     counts = Counter(link for *_, links in expected for link in links)
