@@ -1,5 +1,8 @@
 """Runnable jobs: each takes a session and the folder of raw tables.
 
+Where tables come in another format or under other file and column names, batch
+jobs take a ``revlens.sources.Delivery`` in place of the folder.
+
 A job reads the raw tables it needs with their declared schemas, cleans them
 lazily and returns the result DataFrame; nothing is collected to the driver.
 Jobs that store tables write under the session's ``spark.checkpoint.dir``
@@ -17,23 +20,29 @@ from pyspark.sql import functions as F
 
 from revlens.plans import (
     activity,
+    attributes,
     audience,
     businesses,
     cleaning,
+    deliveries,
     export,
     friends,
     models,
     pairs,
+    peaks,
     profiling,
     quality,
+    recommendations,
     reviewers,
     sketches,
+    tip_words,
     trends,
+    warehouse,
 )
 from revlens.plans.cleaning import CleanTables, clean_all
 from revlens.session import work_path
 from revlens.streaming import reviews as streams
-from revlens.sources.raw import RawTables, load_report, read_raw_table, read_raw_tables, table_path
+from revlens.sources.raw import Delivery, RawTables, delivery, load_report, read_raw_tables
 from revlens.sources.sinks import write_table
 
 
@@ -48,7 +57,7 @@ def clean_tables(spark: SparkSession, source: str, fmt: str = "parquet") -> Clea
 
 
 def _raw(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return read_raw_table(spark, table_path(source, name), name)
+    return delivery(source).read(spark, name)
 
 
 # Loading and cleaning
@@ -370,6 +379,16 @@ def category_rating_by_year(spark: SparkSession, source: str) -> DataFrame:
     return activity.category_rating_by_year(clean_tables(spark, source))
 
 
+def busiest_review_week(spark: SparkSession, source: str, days: int = 7) -> DataFrame:
+    """Each business's busiest stretch of days, with the stars inside and outside it."""
+    return peaks.busiest_review_week(_raw(spark, source, "review"), days=days)
+
+
+def category_tip_words(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
+    """The words that set each category's tips apart from all other tips."""
+    return tip_words.category_tip_words(_raw(spark, source, "business"), _raw(spark, source, "tip"), k=k)
+
+
 def stratified_review_sample(spark: SparkSession, source: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible sample of distinct reviews with their state and year."""
     return activity.stratified_review_sample(read_raw_tables(spark, source), fraction=fraction, seed=seed)
@@ -384,7 +403,8 @@ def stratified_review_sample(spark: SparkSession, source: str, fraction: float =
 def _output_root(spark: SparkSession, job: str, source: str, output_root: str | None) -> str:
     if output_root:
         return output_root.rstrip("/")
-    key = hashlib.sha1(f"{__version__}:{source.rstrip('/')}".encode()).hexdigest()[:12]
+    name = source.rstrip("/") if isinstance(source, str) else repr(source)
+    key = hashlib.sha1(f"{__version__}:{name}".encode()).hexdigest()[:12]
     return work_path(spark, job, key)
 
 
@@ -419,6 +439,23 @@ def full_batch_run(spark: SparkSession, source: str, output_root: str | None = N
     return export.full_batch_run(spark, source, _output_root(spark, "full_batch_run", source, output_root))
 
 
+def delivery_run(spark: SparkSession, source: str | Delivery, output_root: str | None = None) -> DataFrame:
+    """Load a delivery, store the clean tables, export every standard analysis and report how full each column is."""
+    return deliveries.delivery_run(spark, source, _output_root(spark, "delivery_run", source, output_root))
+
+
+def star_schema_build(spark: SparkSession, source: str, output_root: str | None = None) -> DataFrame:
+    """Store a warehouse of six tables in which every reference finds its row; report their sizes."""
+    root = _output_root(spark, "star_schema", source, output_root)
+    return warehouse.star_schema_build(spark, read_raw_tables(spark, source), root)
+
+
+def business_attribute_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store the businesses' attributes, nested ones included, as rows of single values."""
+    path = _output_root(spark, "business_attributes", source, output)
+    return _stored(spark, attributes.business_attribute_table(_raw(spark, source, "business")), path)
+
+
 # Sketches
 
 
@@ -507,3 +544,15 @@ def open_status_classifier(spark: SparkSession, source: str, model_path: str | N
 def co_reviewed_business_pairs(spark: SparkSession, source: str, min_shared: int = 5) -> DataFrame:
     """Pairs ``business_a < business_b`` with at least ``min_shared`` common reviewers."""
     return pairs.co_reviewed_business_pairs(clean_tables(spark, source), min_shared=min_shared)
+
+
+def co_reviewed_business_pairs_top_k(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """For each business the ``k`` others that share most reviewers with it."""
+    return pairs.co_reviewed_business_pairs_top_k(_raw(spark, source, "review"), k=k)
+
+
+def member_recommendations(spark: SparkSession, source: str, output_root: str | None = None, k: int = 10) -> DataFrame:
+    """Ten open businesses for every reviewing member that they have not reviewed yet; model and lists are stored."""
+    root = _output_root(spark, "recommendations", source, output_root)
+    tables = _raw(spark, source, "business"), _raw(spark, source, "review")
+    return recommendations.member_recommendations(spark, *tables, root, k=k)

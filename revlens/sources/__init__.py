@@ -1,10 +1,12 @@
 """Sources and sinks: raw table readers, table and CSV writers."""
 
-from revlens.sources.raw import RawTables, load_report, read_raw_table, read_raw_tables, table_path
+from revlens.sources.raw import Delivery, RawTables, delivery, load_report, read_raw_table, read_raw_tables, table_path
 from revlens.sources.sinks import read_csv_report, write_csv, write_table
 
 __all__ = [
+    "Delivery",
     "RawTables",
+    "delivery",
     "load_report",
     "read_csv_report",
     "read_raw_table",
