@@ -194,7 +194,7 @@ class AlignedWords(dict):
     The memory is emptied when it holds ``limit`` words; that changes speed only.
     """
 
-    def __init__(self, first: str, second: str, kind: str, limit: int = 200_000):
+    def __init__(self, first: str, second: str, kind: str, limit: int = 120_000):
         self.align = lambda words: align_words(words, pieces(first), pieces(second), kind)
         self.limit = limit
         self.forget()
