@@ -35,6 +35,7 @@ from revlens.plans import (
     recommendations,
     reviewers,
     sketches,
+    tip_reviews,
     tip_words,
     trends,
     warehouse,
@@ -389,6 +390,11 @@ def category_tip_words(spark: SparkSession, source: str, k: int = 20) -> DataFra
     return tip_words.category_tip_words(_raw(spark, source, "business"), _raw(spark, source, "tip"), k=k)
 
 
+def tips_with_latest_review(spark: SparkSession, source: str) -> DataFrame:
+    """Each tip with the latest review its author had given that business by then."""
+    return tip_reviews.tips_with_latest_review(_raw(spark, source, "tip"), _raw(spark, source, "review"))
+
+
 def stratified_review_sample(spark: SparkSession, source: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible sample of distinct reviews with their state and year."""
     return activity.stratified_review_sample(read_raw_tables(spark, source), fraction=fraction, seed=seed)
