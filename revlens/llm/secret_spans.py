@@ -3,10 +3,12 @@
 Strings of 20 or more key characters that no pattern covers are scored by how
 much better even use of an encoding's alphabet explains them than a model of
 ordinary names, joined words, paths and numbers does. The stretch with the most
-evidence decides, so a key is found behind any filler. Small p-values mean that
-a string is more random than ordinary text. Long strings get a larger share of
-the error budget; a document's findings are accepted together, so that the
-expected share of false ones stays under the level.
+evidence decides, so a key is found behind any filler. It must also pass a
+battery of tests for chance in its encoding: chi-squared for even use of the
+alphabet, runs, and serial correlation. Small p-values mean that a string is
+more random than ordinary text. Long strings get a larger share of the error
+budget; a document's findings are accepted together, so that the expected share
+of false ones stays under the level.
 """
 
 from __future__ import annotations
@@ -59,6 +61,7 @@ KIND_PAIRS = np.array([[0.86, 0.08, 0.02, 0.04], [0.33, 0.60, 0.03, 0.04], [0.06
 # Ordinary strings also repeat characters or count up and down, and copy what came before.
 STEADY, COPIED = 0.2, 0.3
 COPY_AFTER = 4  # characters that must have occurred before in the same order
+LEAST_CHANCE = 1e-3  # a random string fails the tests for chance about this often
 MASK = "[SECRET]"
 
 
@@ -82,6 +85,7 @@ def _ordinary_pairs() -> np.ndarray:
 
 ORDINARY = _ordinary_pairs()
 OUTSIDE = -1e4  # score of a character that an encoding lacks; no stretch reaches across it
+RANKS = np.array([[x.find(chr(c)) for c in range(128)] for x in ENCODINGS.values()])
 GAINS = np.array([[-math.log(len(x)) if chr(c) in x else OUTSIDE for c in range(128)] for x in ENCODINGS.values()])
 
 
@@ -102,18 +106,52 @@ def surprise(codes: np.ndarray) -> np.ndarray:
     return -np.log(chance)
 
 
+def battery_p(ranks: np.ndarray, size: int) -> float:
+    """How well places in an alphabet of ``size`` characters agree with pure chance, by three tests.
+
+    Chi-squared for even use of the alphabet, the number of runs in its lower and
+    upper half, and the correlation of neighbours; the smallest p-value counts,
+    three times.
+    """
+    n = len(ranks)
+    uneven = size * float((np.bincount(ranks, minlength=size) ** 2).sum()) / n - n
+    z = [(uneven - (size - 1)) / math.sqrt(2 * (size - 1) * (n - 1) / n)]
+    upper = 2 * ranks >= size
+    high = int(upper.sum())
+    both = 2 * high * (n - high)
+    if not both:
+        return 3 * 0.5 ** (n - 1)
+    if both > n:
+        runs = 1 + int(np.count_nonzero(upper[1:] != upper[:-1]))
+        z.append(abs(runs - both / n - 1) / math.sqrt(both * (both - n) / (n * n * (n - 1))))
+    off = ranks - ranks.mean()
+    z.append(abs(float((off[1:] * off[:-1]).sum() / (off * off).sum()) + 1 / n) * math.sqrt(n))
+    tails = [math.erfc(x / math.sqrt(2)) for x in z]
+    return min(1.0, 3 * min(tails[0] / 2, *tails[1:]))
+
+
 def randomness_p(value: str) -> float:
     """Bound on the chance that an ordinary string has a stretch that looks as random in any encoding.
 
     A likelihood ratio exceeds ``x`` with a chance of at most ``1 / x``; the
     bound adds this up over all encodings and places where a stretch may start.
+    The stretch must then pass the tests for chance in its encoding: what is
+    neither an ordinary string nor random, such as a counter, is no secret.
     """
     codes = np.frombuffer(value.encode("ascii"), np.uint8).astype(np.int64)
     if len(codes) < 2:
         return 1.0
     sums = np.cumsum(surprise(codes) + GAINS[:, codes[1:]], axis=1)
-    lowest = np.minimum.accumulate(np.concatenate((np.zeros((len(sums), 1)), sums[:, :-1]), axis=1), axis=1)
-    return min(1.0, len(ENCODINGS) * len(codes) * math.exp(-max(0.0, float((sums - lowest).max()))))
+    before = np.concatenate((np.zeros((len(sums), 1)), sums[:, :-1]), axis=1)
+    rises = sums - np.minimum.accumulate(before, axis=1)
+    encoding, end = np.unravel_index(int(rises.argmax()), rises.shape)
+    p = min(1.0, len(ENCODINGS) * len(codes) * math.exp(-max(0.0, float(rises[encoding, end]))))
+    if p < 1:
+        start = int(before[encoding, : end + 1].argmin())
+        stretch = RANKS[encoding, codes[start + 1 : end + 2]]
+        if battery_p(stretch, len(list(ENCODINGS.values())[encoding])) < LEAST_CHANCE:
+            return 1.0
+    return p
 
 
 def accepted(p_values: list[float], lengths: list[int], level: float) -> list[bool]:
