@@ -58,7 +58,7 @@ def test_global_top_k_takes_ordered(spark, sf001):
 
 def test_split_moving_average_never_windows_by_business_alone(spark, sf001):
     clean = clean_all(read_raw_tables(spark, sf001))
-    text = plan(trends.business_moving_avg_last10(clean))
+    text = plan(trends.business_moving_avg_last10(clean, part_rows=500))
     windows = [line for line in text.splitlines() if line.strip().startswith("Arguments:") and "specifiedwindowframe" in line.lower()]
     assert windows
     assert all("_seg" in line for line in windows if "business_id" in line and "RowFrame, -9" in line)

@@ -115,7 +115,9 @@ def test_rolling_window_splits_a_hot_business(spark):
 
     w = Window.partitionBy("business_id").orderBy("date", "review_id").rowsBetween(-9, 0)
     expected = {r.review_id: r.m for r in clean.review.select("review_id", F.round(F.avg("stars").over(w), 3).alias("m")).collect()}
-    assert {r.review_id: r.moving_avg_last_10 for r in trends.business_moving_avg_last10(clean).collect()} == expected
+    for part_rows in (7, 100, 200_000):
+        rolled = trends.business_moving_avg_last10(clean, part_rows=part_rows).collect()
+        assert {r.review_id: r.moving_avg_last_10 for r in rolled} == expected
 
 
 def test_zero_useful_votes_include_members_without_reviews(spark):
