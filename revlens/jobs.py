@@ -26,6 +26,7 @@ from revlens.plans import (
     cleaning,
     deliveries,
     export,
+    fairness,
     friends,
     models,
     pairs,
@@ -390,6 +391,11 @@ def category_tip_words(spark: SparkSession, source: str, k: int = 20) -> DataFra
     return tip_words.category_tip_words(_raw(spark, source, "business"), _raw(spark, source, "tip"), k=k)
 
 
+def fair_business_ratings(spark: SparkSession, source: str) -> DataFrame:
+    """Business ratings that allow for strict or generous reviewers, and for few reviews."""
+    return fairness.fair_business_ratings(_raw(spark, source, "review"))
+
+
 def tips_with_latest_review(spark: SparkSession, source: str) -> DataFrame:
     """Each tip with the latest review its author had given that business by then."""
     return tip_reviews.tips_with_latest_review(_raw(spark, source, "tip"), _raw(spark, source, "review"))
