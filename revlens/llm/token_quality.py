@@ -20,6 +20,7 @@ from revlens.llm.vocabulary import vocabulary
 
 VOCABULARIES = ("piece_bpe_32k.model",)
 SYMBOLS = "#*$%&|<>"
+SLICE = 2_000_000  # text bytes split into words together
 
 
 @dataclass(frozen=True)
@@ -181,7 +182,7 @@ def measure_quality(
         return pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], [id_column, *names])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return per_slice(docs.select(id_column, text_column), text_column, f"`{id_column}` {kind}, {MEASURES}", work)
+    return per_slice(docs.select(id_column, text_column), text_column, f"`{id_column}` {kind}, {MEASURES}", work, SLICE)
 
 
 def filter_quality(
@@ -194,7 +195,7 @@ def filter_quality(
         rows = judge(batch.column(batch.schema.get_field_index(text_column)).to_pylist(), paths, bands)
         return batch.filter(pa.array([r[kept] for r in rows]))
 
-    return per_slice(docs, text_column, T.StructType(docs.schema.fields), work)
+    return per_slice(docs, text_column, T.StructType(docs.schema.fields), work, SLICE)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

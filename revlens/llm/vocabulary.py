@@ -13,6 +13,10 @@ import numpy as np
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 
+# Workers outlive a stage, and so does what they remember.
+WORDS_KEPT = 150_000
+
+
 class Ragged:
     """Integer sequences of differing length, end to end in one array."""
 
@@ -124,7 +128,7 @@ class Vocabulary:
             # A byte-level piece that is no whole character decodes to U+FFFD.
             self.fallback = np.array(["�" in x for x in model.decode_batch([[i] for i in range(size)])])
             encode = SpacedWords(model).encode
-        self.words = WordIds(encode)
+        self.words = WordIds(encode, WORDS_KEPT)
 
 
 @functools.lru_cache(maxsize=4)
