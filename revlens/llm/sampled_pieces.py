@@ -22,8 +22,8 @@ from revlens.llm.vocabulary import Ragged, number_words
 
 MARK = "▁"  # how vocabularies write the space before a word
 MODEL = "piece_bpe_32k.model"
-SLICE = 3_000_000  # text bytes whose words are numbered together
-LATTICE = 300_000  # characters of distinct words whose lattices are in memory at once
+SLICE = 1_500_000  # text bytes whose words are numbered together
+LATTICE = 150_000  # characters of distinct words whose lattices are in memory at once
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:

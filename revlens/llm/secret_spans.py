@@ -61,6 +61,7 @@ KIND_PAIRS = np.array([[0.86, 0.08, 0.02, 0.04], [0.33, 0.60, 0.03, 0.04], [0.06
 # Ordinary strings also repeat characters or count up and down, and copy what came before.
 STEADY, COPIED = 0.2, 0.3
 COPY_AFTER = 4  # characters that must have occurred before in the same order
+SLICE = 2_000_000  # text bytes searched together
 LEAST_CHANCE = 1e-3  # a random string fails the tests for chance about this often
 MASK = "[SECRET]"
 
@@ -213,7 +214,7 @@ def scan_secrets(docs: DataFrame, id_column: str, text_column: str, level: float
 
     kind = docs.schema[id_column].dataType.simpleString()
     schema = f"`{id_column}` {kind}, {', '.join(n + ' long' for n in names[:4])}, base_sha256 string, spans string"
-    return per_slice(docs.select(id_column, text_column), text_column, schema, work)
+    return per_slice(docs.select(id_column, text_column), text_column, schema, work, SLICE)
 
 
 def remove_secrets(
@@ -233,7 +234,7 @@ def remove_secrets(
             batch = batch.set_column(place, batch.schema.field(place), pa.array(sizes, batch.schema.field(place).type))
         return batch
 
-    return per_slice(docs, text_column, T.StructType(docs.schema.fields), work)
+    return per_slice(docs, text_column, T.StructType(docs.schema.fields), work, SLICE)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
