@@ -520,6 +520,12 @@ def streaming_tip_counts(spark: SparkSession, source: str) -> DataFrame:
     return streams.streaming_tip_counts(spark, source, table, ckpt)
 
 
+def streaming_business_moving_avg(spark: SparkSession, source: str) -> DataFrame:
+    """Every distinct review's moving average over its business's last ten, kept current."""
+    table, ckpt = _stream_paths(spark, "streaming_business_moving_avg", source)
+    return streams.streaming_business_moving_avg(spark, source, table, ckpt)
+
+
 # Friendship graph
 
 

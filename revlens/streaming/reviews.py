@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from revlens.plans.cleaning import SQL_DATE_RULE, clean_reviews, clean_tips, with_clean_tables
+from revlens.plans.cleaning import SQL_DATE_RULE, clean_reviews, clean_tips, sql_round, with_clean_tables
+from revlens.plans.trends import with_moving_avg
 from revlens.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
-from revlens.streaming.upsert import merge_by_key, stored_table
+from revlens.streaming.upsert import merge_by_key, stored_beside, stored_table
 
 
 def read_table_stream(
@@ -164,6 +166,60 @@ def streaming_tip_counts(
     return stored_table(spark, table_path, monthly.schema)
 
 
+MOVING_AVG_SCHEMA = T.StructType(
+    [CLEAN_SCHEMAS["review"][c] for c in ("business_id", "review_id", "date", "stars")]
+    + [T.StructField("moving_avg_last_10", T.DoubleType())]
+)
+
+
+def merge_moving_avg(batch: DataFrame, table_path: str, width: int = 10, buckets: int = 64) -> None:
+    """Add reviews to the stored moving averages, and mend those that they change.
+
+    A review takes its place by date, so the averages of up to ``width - 1``
+    stored reviews after it change too. Only businesses with a review in the
+    batch are read, and only changed rows are merged. Reviews that are stored
+    already change nothing, so a repeated batch is harmless.
+    """
+    spark = batch.sparkSession
+    reviews = batch.dropDuplicates(["review_id"]).persist()
+    try:
+        stored = stored_beside(spark, table_path, reviews, MOVING_AVG_SCHEMA, ["business_id"], buckets)
+        stored = stored.withColumnRenamed("moving_avg_last_10", "_before").withColumn("_new", F.lit(False))
+        added = reviews.join(stored.select("review_id"), "review_id", "left_anti").withColumn("_new", F.lit(True))
+        rows = with_moving_avg(stored.unionByName(added, allowMissingColumns=True), width)
+        changed = rows.where(F.col("_new") | ~F.col("_before").eqNullSafe(F.col("moving_avg_last_10")))
+        merge_by_key(spark, table_path, changed.select(*MOVING_AVG_SCHEMA.names), ["review_id"], buckets, ["business_id"])
+    finally:
+        reviews.unpersist()
+
+
+def streaming_business_moving_avg(
+    spark: SparkSession,
+    folder: str,
+    table_path: str,
+    checkpoint: str,
+    glob: str | None = None,
+    files_per_trigger: int | None = None,
+    buckets: int = 64,
+    width: int = 10,
+) -> DataFrame:
+    """Every distinct review with its business's mean over the last ``width`` reviews, kept current.
+
+    Late reviews take their place by date. The stored table is the only state:
+    it tells which reviews have been seen.
+    """
+    reviews = clean_reviews(read_table_stream(spark, folder, "review", glob, files_per_trigger))
+    query = (
+        reviews.select("business_id", "review_id", "date", "stars")
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _: merge_moving_avg(batch, table_path, width, buckets))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    return stored_table(spark, table_path, MOVING_AVG_SCHEMA)
+
+
 # The same answer in DuckDB SQL: each stream's final table equals a batch aggregate
 # over the whole input.
 
@@ -188,3 +244,10 @@ SELECT business_id, strftime(date, '%Y-%m') AS year_month, count(*) AS tips,
        coalesce(sum(compliment_count), 0)::BIGINT AS compliments
 FROM c WHERE date IS NOT NULL GROUP BY 1, 2
 """
+
+STREAMING_BUSINESS_MOVING_AVG_SQL = with_clean_tables(f"""
+SELECT business_id, review_id, date, stars,
+       {sql_round('avg(stars) OVER (PARTITION BY business_id ORDER BY date ASC NULLS FIRST, review_id ASC '
+                  'ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)', 3)} AS moving_avg_last_10
+FROM (SELECT DISTINCT * FROM clean_reviews)
+""")

@@ -49,6 +49,19 @@ def _layout_buckets(spark: SparkSession, path: str, buckets: int) -> int:
     return buckets
 
 
+def stored_beside(
+    spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType, bucket_keys: Sequence[str], buckets: int = 64
+) -> DataFrame:
+    """Stored rows, with ``schema``, whose ``bucket_keys`` occur in ``updates``; only those buckets are read."""
+    stored = read_stored(spark, path, schema)
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    wanted = updates.select(*bucket_keys).distinct()
+    # At most as many rows as the table has buckets: a bounded broadcast that also prunes partitions.
+    touched = wanted.select(bucket_of(bucket_keys, _layout_buckets(spark, path, buckets)).alias(BUCKET)).distinct()
+    return stored.join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET).join(wanted, list(bucket_keys), "left_semi")
+
+
 def merge_by_key(
     spark: SparkSession,
     path: str,
