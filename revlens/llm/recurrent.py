@@ -1,8 +1,11 @@
-"""A small gated recurrent network over word classes, in numpy.
-
-Documents run side by side in lanes. A lane holds one document after another;
-the state starts anew with each and is carried from window to window, so a
-document's likelihood covers all of it, however long it is.
+"""A small gated recurrent network over words, in numpy.
+
+Every word that the network knows has an embedding, kept as what it adds to the
+gates. The output is factored: a softmax over classes, and within each class one
+over its words, both learnt from the state. Documents run side by side in lanes.
+A lane holds one document after another; the state starts anew with each and is
+carried from window to window, so a document's likelihood covers all of it,
+however long it is.
 """
 
 from __future__ import annotations
@@ -11,24 +14,37 @@ import numpy as np
 
 HIDDEN = 12
 LANES = 1024
-WINDOW = 16
+WINDOW = 32
 # Training takes a step for every window, so its windows are smaller.
 TRAINING_LANES = 512
-TRAINING_WINDOW = 8
-TRAINING_LENGTH = 1000  # longer documents train in parts, so that lanes end together
-MEMORY = 0.95  # of the mean squared gradients that scale each step
+TRAINING_WINDOW = 16
+PART = 4000  # longer documents train in parts side by side, each from the state that the part before leaves
 
 
 class Network:
-    """Class scores from the classes before; ``classes`` stands for the start of a document."""
+    """Word probabilities from the words before.
+
+    Words are numbered class by class; ``classes`` has the number of words in
+    each. The number after the last word stands for the start of a document.
+    """
 
-    def __init__(self, classes: int, hidden: int = HIDDEN, seed: int = 0):
+    def __init__(self, classes: np.ndarray, hidden: int = HIDDEN, seed: int = 0):
         rng = np.random.default_rng(seed)
-        self.classes, self.hidden = classes, hidden
-        self.shapes = [(classes + 1, 3 * hidden), (hidden, 3 * hidden), (hidden, classes), (classes,)]
-        scale = (0.5, 1 / np.sqrt(hidden), 0.0, 0.0)  # at first only the bias decides
+        self.hidden, self.start = hidden, int(classes.sum())
+        self.ends = np.cumsum(classes)
+        self.class_of = np.repeat(np.arange(len(classes), dtype=np.int16), classes)
+        # Embeddings, carried state, class scores and word scores; at first only the biases decide.
+        self.shapes = [(self.start + 1, 3 * hidden), (hidden, 3 * hidden), (hidden + 1, len(classes)), (self.start, hidden + 1)]
+        scale = (0.3, 1 / np.sqrt(hidden), 0.0, 0.0)
         self.parameters = [(rng.normal(size=s) * k).astype(np.float32) for s, k in zip(self.shapes, scale)]
 
+    def expect(self, counts: np.ndarray) -> Network:
+        """Set the biases so that words are as frequent as ``counts`` says."""
+        weights = np.bincount(self.class_of, counts, len(self.ends))
+        self.parameters[2][-1] = np.log(weights / weights.sum())
+        self.parameters[3][:, -1] = np.log(counts / weights[self.class_of])
+        return self
+
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parameters])
 
@@ -39,7 +55,7 @@ class Network:
 
     def step(self, state: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and the gates that made it. Logistic gates are half a tanh of half their input."""
-        table, recurrent, _, _ = self.parameters
+        table, recurrent = self.parameters[:2]
         n = self.hidden
         given, carried = table[before], state @ recurrent
         gates = np.tanh((given[:, : 2 * n] + carried[:, : 2 * n]) * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
@@ -47,32 +63,57 @@ class Network:
         new = np.tanh(given[:, 2 * n :] + reset * carried[:, 2 * n :])
         return new + keep * (state - new), keep, reset, new, carried[:, 2 * n :]
 
-    def log_shares(self, states: np.ndarray) -> np.ndarray:
-        """Log probability of each class after each state."""
-        scores = states @ self.parameters[2] + self.parameters[3]
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    def judge(self, states: np.ndarray, words: np.ndarray, grads: list[np.ndarray] | None = None):
+        """Log probability of each word after its state.
+
+        With ``grads``, those of the class and word scores are filled in, and
+        the errors of the states come back too.
+        """
+        _, _, out, rows = self.parameters
+        classes = self.class_of[words]
+        one = np.ones((len(states), 1), np.float32)
+        states = np.concatenate((states, one), axis=1)
+        result, shares = _log_softmax(states @ out, classes)
+        errors = None
+        if grads is not None:
+            grads[2] = states.T @ shares
+            errors = shares @ out.T
+        order = np.argsort(classes, kind="stable")
+        bounds = np.concatenate(([0], np.cumsum(np.bincount(classes, minlength=len(self.ends)))))
+        for c in np.flatnonzero(np.diff(bounds)):
+            last = self.ends[c]
+            first = self.ends[c - 1] if c else 0
+            if last - first == 1:
+                continue
+            at = order[bounds[c] : bounds[c + 1]]
+            own = states[at]
+            logs, shares = _log_softmax(own @ rows[first:last].T, words[at] - first)
+            result[at] += logs
+            if grads is not None:
+                grads[3][first:last] = shares.T @ own
+                errors[at] += shares @ rows[first:last]
+        return result if grads is None else (result, errors[:, :-1])
 
     def learn(self, lanes: Lanes, rate: float) -> None:
-        """One pass over all windows; gradients stop at a window's edge, the state does not."""
-        moment = [np.zeros_like(p) for p in self.parameters]
-        state = np.zeros((lanes.width, self.hidden), np.float32)
-        n, fading = self.hidden, 1.0
-        for before, now, live in lanes.windows(TRAINING_WINDOW):
-            state, steps, count = state[: live[0]], [], int(live.sum())
-            for t in range(len(live)):
-                state = np.where((before[t, : live[t]] == self.classes)[:, None], np.float32(0), state[: live[t]])
-                after = self.step(state, before[t, : live[t]])
+        """One pass over all windows; gradients stop at a window's edge, the state does not.
+
+        Each parameter's steps shrink with the gradients it has seen, so rare
+        words still learn when frequent ones have settled.
+        """
+        seen = [np.full_like(p, 1e-8) for p in self.parameters]
+        state, n = np.zeros((lanes.width, self.hidden), np.float32), self.hidden
+        for place in range(0, len(lanes.now), TRAINING_WINDOW):
+            live = lanes.live[place : place + TRAINING_WINDOW]
+            steps, ends = [], np.cumsum(live)
+            for t, width in enumerate(live):
+                state = lanes.opened(state[:width], place + t)
+                after = self.step(state, lanes.before[place + t, :width])
                 steps.append((state, *after))
                 state = after[0]
-            table, recurrent, out, _ = self.parameters
-            hidden = np.concatenate([s[1] for s in steps])
-            wrong = np.exp(self.log_shares(hidden))
-            wrong[np.arange(count), np.concatenate([now[t, : live[t]] for t in range(len(live))])] -= 1
-            wrong /= count
-            grads = [np.zeros_like(table), np.zeros_like(recurrent), hidden.T @ wrong, wrong.sum(axis=0)]
-            errors, ends = wrong @ out.T, np.cumsum(live)
-            later, inputs = np.zeros((live[-1], n), np.float32), np.empty((count, 3 * n), np.float32)
+            flat = lambda x: np.concatenate([x[place + t, :width] for t, width in enumerate(live)])
+            grads = [None, np.zeros_like(self.parameters[1]), None, np.zeros_like(self.parameters[3])]
+            _, errors = self.judge(np.concatenate([s[1] for s in steps]), flat(lanes.now), grads)
+            later, inputs = np.zeros((live[-1], n), np.float32), np.empty((ends[-1], 3 * n), np.float32)
             for t in range(len(live) - 1, -1, -1):
                 old, _, keep, reset, new, carried = steps[t]
                 error = errors[ends[t] - live[t] : ends[t]]
@@ -83,48 +124,77 @@ class Network:
                 back = np.concatenate((d_keep, d_reset, d_new * reset), axis=1)
                 grads[1] += old.T @ back
                 inputs[ends[t] - live[t] : ends[t]] = np.concatenate((d_keep, d_reset, d_new), axis=1)
-                later = back @ recurrent.T + error * keep
-                later[before[t, : live[t]] == self.classes] = 0
-            seen = np.concatenate([before[t, : live[t]] for t in range(len(live))])
-            one_hot = np.zeros((count, self.classes + 1), np.float32)
-            one_hot[np.arange(count), seen] = 1
-            grads[0] = one_hot.T @ inputs
-            fading *= MEMORY
+                later = back @ self.parameters[1].T + error * keep
+                later[lanes.opens[place + t, : live[t]]] = 0
             # A window with few live lanes moves the network by as little.
-            pace = np.float32(rate * count / (TRAINING_WINDOW * lanes.width))
-            for p, g, m in zip(self.parameters, grads, moment):
-                m += np.float32(1 - MEMORY) * (g * g - m)
-                p -= pace * g / (np.sqrt(m / np.float32(1 - fading)) + np.float32(1e-4))
+            pace = np.float32(rate * ends[-1] / (TRAINING_WINDOW * lanes.width))
+            before = flat(lanes.before)
+            order = np.argsort(before, kind="stable")
+            heads = np.flatnonzero(np.diff(before[order], prepend=-1))
+            words, grads[0] = before[order[heads]], np.add.reduceat(inputs[order], heads)
+            for p, g, s, part in zip(self.parameters, grads, seen, (words, ..., ..., ...)):
+                g /= np.float32(ends[-1])
+                s[part] += g * g
+                p[part] -= pace * g / np.sqrt(s[part])
+
+    def part_states(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The state in which each part of each document begins; see ``in_parts``."""
+        counts = -(-sizes // PART)
+        states = np.zeros((counts.sum(), self.hidden), np.float32)
+        longest = np.argsort(-counts, kind="stable")[: (counts > 1).sum()]
+        first, begin, cuts = (np.cumsum(counts) - counts)[longest], (np.cumsum(sizes) - sizes)[longest], counts[longest] - 1
+        state, before = np.zeros((len(longest), self.hidden), np.float32), np.full(len(longest), self.start)
+        for cut in range(1, cuts.max(initial=0) + 1):
+            live = int((cuts >= cut).sum())
+            state, before = state[:live], before[:live]
+            for place in range((cut - 1) * PART, cut * PART):
+                state = self.step(state, before)[0]
+                before = codes[begin[:live] + place]
+            states[first[:live] + cut] = state
+        return states
 
     def score(self, lanes: Lanes) -> np.ndarray:
-        """Natural log probability of each document's class sequence."""
+        """Natural log probability of each document's word sequence."""
         state, totals = np.zeros((lanes.width, self.hidden), np.float32), np.zeros(lanes.documents)
-        for before, now, live in lanes.windows():
-            states, place = [], lanes.place
-            for t in range(len(live)):
-                state = np.where((before[t, : live[t]] == self.classes)[:, None], np.float32(0), state[: live[t]])
-                state = self.step(state, before[t, : live[t]])[0]
+        for place in range(0, len(lanes.now), WINDOW):
+            live, states = lanes.live[place : place + WINDOW], []
+            for t, width in enumerate(live):
+                state = self.step(lanes.opened(state[:width], place + t), lanes.before[place + t, :width])[0]
                 states.append(state)
-            rows = np.concatenate([now[t, : live[t]] for t in range(len(live))])
-            shares = self.log_shares(np.concatenate(states))[np.arange(len(rows)), rows]
-            owners = np.concatenate([lanes.owner[place + t, : live[t]] for t in range(len(live))])
-            totals += np.bincount(owners, shares, lanes.documents)
+            flat = lambda x: np.concatenate([x[place + t, :width] for t, width in enumerate(live)])
+            totals += np.bincount(flat(lanes.owner), self.judge(np.concatenate(states), flat(lanes.now)), lanes.documents)
         return totals
 
 
-def in_parts(sizes: np.ndarray, most: int = TRAINING_LENGTH) -> np.ndarray:
-    """Sizes of the parts when every longer sequence is cut after each ``most`` tokens."""
-    counts = -(-sizes // most)
-    parts = np.full(counts.sum(), most)
-    parts[np.cumsum(counts) - 1] = sizes - (counts - 1) * most
+def _log_softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the chosen column of each row, and its gradient: all probabilities, less 1 for the chosen."""
+    rows = np.arange(len(scores))
+    scores -= scores.max(axis=1, keepdims=True)
+    picked = scores[rows, chosen]
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=1, keepdims=True)
+    scores /= total
+    scores[rows, chosen] -= 1
+    return picked - np.log(total[:, 0]), scores
+
+
+def in_parts(sizes: np.ndarray) -> np.ndarray:
+    """Sizes of the parts when every longer document is cut after each ``PART`` words."""
+    counts = -(-sizes // PART)
+    parts = np.full(counts.sum(), PART)
+    parts[np.cumsum(counts) - 1] = sizes - (counts - 1) * PART
     return parts
 
 
 class Lanes:
-    """Class sequences end to end in lanes of similar length, the longest lanes first."""
+    """Word sequences end to end in lanes of similar length, the longest lanes first.
+
+    ``states`` has the state in which each sequence begins, zeros by default. A
+    sequence with another one begins in the middle of a document.
+    """
 
-    def __init__(self, codes: np.ndarray, sizes: np.ndarray, start: int, width: int = LANES):
-        self.documents = len(sizes)
+    def __init__(self, codes: np.ndarray, sizes: np.ndarray, start: int, width: int = LANES, states: np.ndarray | None = None):
+        self.documents, self.states = len(sizes), states
         order = np.argsort(-sizes, kind="stable")
         # Deal documents out to and fro, then let long lanes stand first.
         turn, spot = np.divmod(np.arange(len(sizes)), width)
@@ -139,18 +209,20 @@ class Lanes:
         ahead = np.cumsum(sizes[by_lane]) - sizes[by_lane]
         first = np.empty(len(sizes), np.int64)
         first[by_lane] = ahead - (np.cumsum(loads) - loads)[lane[by_lane]]
-        owner = np.repeat(np.arange(len(sizes)), sizes)
+        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         within = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         at = (first[owner] + within, lane[owner])
         shape = (int(loads[0]) if len(loads) else 0, max(self.width, 1))
-        self.now, self.before, self.owner = (np.zeros(shape, t) for t in (np.int16, np.int16, np.int32))
-        self.now[at], self.owner[at] = codes, owner
-        self.before[at] = np.where(within == 0, start, np.concatenate(([start], codes[:-1])))
+        self.now, self.before, self.owner, self.opens = (np.zeros(shape, t) for t in (np.int16, np.int16, np.int32, bool))
+        self.now[at], self.owner[at], self.opens[at] = codes, owner, within == 0
+        anew = within == 0 if states is None else (within == 0) & ~states.any(axis=1)[owner]
+        self.before[at] = np.where(anew, start, np.concatenate(([start], codes[:-1])))
         self.live = np.searchsorted(-loads, -np.arange(shape[0]), "left")
-        self.place = 0
 
-    def windows(self, size: int = WINDOW):
-        """(classes before, classes, lanes that still hold documents) of consecutive steps."""
-        for self.place in range(0, len(self.now), size):
-            part = slice(self.place, self.place + size)
-            yield self.before[part], self.now[part], self.live[part]
+    def opened(self, state: np.ndarray, place: int) -> np.ndarray:
+        """The lanes' states, with those that begin a sequence at ``place`` replaced."""
+        fresh = np.flatnonzero(self.opens[place, : len(state)])
+        if len(fresh):
+            state = state.copy()
+            state[fresh] = 0 if self.states is None else self.states[self.owner[place, fresh]]
+        return state

@@ -1,11 +1,11 @@
-"""Language-model scores of documents: a recurrent network over word classes.
-
-The output is factored: the network gives the class of the next word, and the
-word's own frequency in the training documents its share of the class. The
-frequent words are divided into classes of about equal weight; all others
-share the last class. Word counts come from every training document, and every
-one of them trains the network: each task learns from its own documents, and
-the networks are averaged by the number of tokens they saw.
+"""Language-model scores of documents: a recurrent network over words.
+
+The network has an embedding and a learnt output for each of the most frequent
+words. All other words fall into bands of similar frequency: the network gives
+the band, and the word's frequency in the training documents its share of it.
+Word counts come from every training document, and every one of them trains the
+network. That happens in a few rounds: groups of documents, chosen by their
+content, each train a copy, and the next round starts from the copies' average.
 """
 
 from __future__ import annotations
@@ -19,13 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.recurrent import TRAINING_LANES, Lanes, Network, in_parts
-from revlens.llm.text import SLICE_BYTES, per_slice, read_table, stored, text_slices
+from revlens.llm.text import SLICE_BYTES, per_slice, read_table, stored
 
-CLASSES = 32
+LEARNT = 4096  # most words with an embedding and an output of their own
+CLASSES = 64  # of these words
+BANDS = 24  # of all others; the last one is for rare words
 FREQUENT = 200_000  # most words that every task holds in memory
 STEPS_PER_DOUBLING = 8
 END = b""  # closes every document; no word is empty
-RATE = 0.02
+RATE = 0.2
+ROUNDS = (1, 2, 5)  # eighths of the training documents in each round
+GROUP_TOKENS = 1_000_000  # that train one copy of the network
+MOST_TASKS = 20_000  # that the groups of a round are dealt to
 
 
 def words_of(texts: pa.Array) -> list[list[bytes]]:
@@ -33,27 +38,40 @@ def words_of(texts: pa.Array) -> list[list[bytes]]:
     return [[*(text or "").encode().lower().split(), END] for text in texts.to_pylist()]
 
 
+def _equal_parts(counts: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each word when consecutive words form ``parts`` parts of about equal weight."""
+    share = (np.cumsum(counts) - counts / 2) / max(counts.sum(), 1)
+    return np.minimum(share * parts, parts - 1).astype(np.int64)
+
+
 class Lexicon:
-    """Frequent words with their counts and classes, and totals of all words."""
+    """Frequent words with their counts and the network's numbers, and totals of all words."""
 
     def __init__(self, words: list[bytes], counts: np.ndarray, tokens: int, distinct: int):
-        order = np.argsort(-counts, kind="stable")
+        # The end token comes first, then words by falling frequency.
+        ends = np.array([w == END for w in words], bool)
+        order = np.lexsort((np.array(words, object), -counts, ~ends))
         self.words, counts = [words[i] for i in order], counts[order]
         self.tokens, self.distinct = tokens, distinct
-        self.rare_total = tokens - int(counts.sum()) + distinct - len(counts) + 1
-        # The end token has class 0, rare words the last one.
-        ends = np.array([w == END for w in self.words], bool)
-        weight = np.where(ends, 0, counts)
-        share = (np.cumsum(weight) - weight / 2) / max(weight.sum(), 1)
-        classes = np.where(ends, 0, 1 + np.minimum(share * (CLASSES - 2), CLASSES - 3).astype(np.int64))
-        self.weights = np.bincount(classes, counts, CLASSES) + 1.0
-        self.weights[-1] = self.rare_total
+        rare_total = tokens - int(counts.sum()) + distinct - len(counts) + 1
+        learnt, others = counts[:LEARNT], counts[LEARNT:]
+        # Classes and bands of about equal weight; the end token is a class of its own.
+        classes = np.concatenate((np.zeros(min(len(learnt), 1), np.int64), 1 + _equal_parts(learnt[1:], CLASSES - 1)))
+        bands = _equal_parts(others, BANDS - 1)
+        band_totals = np.append(np.bincount(bands, others, BANDS - 1), rare_total)
+        self.class_sizes = np.append(np.bincount(classes, minlength=CLASSES), np.ones(BANDS, np.int64))
+        self.class_sizes = self.class_sizes[self.class_sizes > 0]
+        self.weights = np.append(learnt, np.maximum(band_totals, 1)).astype(float)
         # The last entry, also found at -1, stands for a rare word.
-        self.classes = np.append(classes, CLASSES - 1).astype(np.int16)
-        self.log_share = np.append(np.log10(counts / np.bincount(classes, counts, CLASSES)[classes]), -np.log10(self.rare_total))
+        self.codes = np.concatenate((np.arange(len(learnt)), len(learnt) + bands, [len(learnt) + BANDS - 1])).astype(np.int16)
+        self.log_share = np.concatenate((np.zeros(len(learnt)), np.log10(others / band_totals[bands]), [-np.log10(rare_total)]))
         self.log_count = np.append(np.log10(counts + 1.0), 0.0)
         self.places: dict[bytes, int] = {}
 
+    def network(self) -> Network:
+        """A network that knows only how frequent words are."""
+        return Network(self.class_sizes).expect(self.weights)
+
     def find(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """The place of every word, -1 for rare ones, and the number of words of each text."""
         if not self.places:
@@ -95,33 +113,74 @@ def build_lexicon(counts: DataFrame) -> tuple[Lexicon, int]:
     return Lexicon([bytes(r.word) for r in rows], np.array([r.c for r in rows], np.int64), *totals), least
 
 
-def train(training: DataFrame, lexicon, rate: float = RATE) -> Network:
-    """One pass over all training documents, in parallel."""
-    network = Network(CLASSES)
-    weights = lexicon.value.weights
-    network.parameters[3][:] = np.log(weights / weights.sum())
-    start = network.flat()
+def train(training: DataFrame, lexicon, rate: float = RATE) -> np.ndarray:
+    """The network's parameters after one pass over all training documents, rows of (id, text).
+
+    Rounds, groups and the order within them follow from the documents alone,
+    so the result does not depend on how the table is partitioned.
+    """
+
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        places, sizes = lexicon.value.find(words_of(batch.column(1)))
+        codes = lexicon.value.codes[places]
+        bounds = np.concatenate(([0], np.cumsum(sizes) * codes.itemsize)).tolist()
+        raw = codes.tobytes()
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([raw[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], ["key", "codes"]
+        )
+
+    keyed = training.select(F.xxhash64("id", "text").alias("key"), "text")
+    coded = stored(per_slice(keyed, "text", "key long, codes binary", encode), "coded")
+    values, done, shares = lexicon.value.network().flat(), 0, sum(ROUNDS)
+    for eighths in ROUNDS:
+        turn = F.pmod("key", F.lit(shares))
+        groups = max(1, round(lexicon.value.tokens * eighths / shares / GROUP_TOKENS))
+        chosen = coded.where((turn >= done) & (turn < done + eighths))
+        values = _train_round(chosen, groups, lexicon, values, rate)
+        done += eighths
+    return values
+
+
+def _train_round(coded: DataFrame, groups: int, lexicon, start: np.ndarray, rate: float) -> np.ndarray:
+    """Let every group of documents train a copy of the network, and average the copies by tokens."""
+    given = coded.sparkSession.sparkContext.broadcast(start)
 
     def run(batches):
-        own, seen = Network(CLASSES).load(start), 0
+        # Copies are added up as they come, so a task returns one row however many groups it has.
+        total, seen, group, held = np.zeros(len(given.value)), 0, None, []
+
+        def finish():
+            nonlocal total, seen
+            sizes = np.array([len(x) // 2 for x in held])
+            codes = np.frombuffer(b"".join(held), np.int16)
+            own = lexicon.value.network().load(given.value)
+            own.learn(Lanes(codes, in_parts(sizes), own.start, TRAINING_LANES, own.part_states(codes, sizes)), rate)
+            total += own.flat().astype(float) * len(codes)
+            seen += len(codes)
+
         for batch in batches:
-            for part in text_slices(batch, "text", SLICE_BYTES):
-                places, sizes = lexicon.value.find(words_of(part.column(0)))
-                codes = lexicon.value.classes[places].astype(np.int64)
-                own.learn(Lanes(codes, in_parts(sizes), CLASSES, TRAINING_LANES), rate)
-                seen += len(places)
+            for next_group, codes in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if next_group != group and held:
+                    finish()
+                    held = []
+                group = next_group
+                held.append(codes)
+        if held:
+            finish()
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([own.flat().astype(float)]), pa.array([float(seen)])], ["values", "seen"])
+            yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([float(seen)])], ["total", "seen"])
 
-    learnt = training.select("text").mapInArrow(run, "values array<double>, seen double")
+    group = F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group")
+    dealt = coded.select(group, "codes", "key").repartition(min(groups, MOST_TASKS), "group")
+    learnt = dealt.sortWithinPartitions("group", "key").select("group", "codes").mapInArrow(run, "total array<double>, seen double")
     means = (
-        learnt.select("seen", F.posexplode("values"))
+        learnt.select("seen", F.posexplode("total"))
         .groupBy("pos")
-        .agg((F.sum(F.col("col") * F.col("seen")) / F.sum("seen")).alias("mean"))
+        .agg((F.sum("col") / F.sum("seen")).alias("mean"))
         .orderBy("pos")
-        .collect()
+        .toArrow()
     )
-    return network.load(np.array([r["mean"] for r in means])) if means else network
+    return means["mean"].to_numpy().astype(np.float32) if means.num_rows else start
 
 
 def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -137,14 +196,15 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     counts = stored(count_words(training), "word-counts")
     words, least = build_lexicon(counts)
     lexicon = docs.sparkSession.sparkContext.broadcast(words)
-    network = train(training, lexicon)
+    values = docs.sparkSession.sparkContext.broadcast(train(training, lexicon))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         lexicon_, texts_ = lexicon.value, words_of(batch.column(1))
         places, sizes = lexicon_.find(texts_)
         owner, known = np.repeat(np.arange(len(sizes)), sizes), places >= 0
         total = lambda values: np.bincount(owner, values, len(sizes))
-        lanes = Lanes(lexicon_.classes[places].astype(np.int64), sizes, CLASSES)
+        network = lexicon_.network().load(values.value)
+        lanes = Lanes(lexicon_.codes[places], sizes, network.start)
         score = network.score(lanes) / np.log(10) + total(lexicon_.log_share[places])
         base = total(lexicon_.log_count[places]) - sizes * np.log10(lexicon_.tokens + lexicon_.distinct + 1)
         flat = list(chain.from_iterable(texts_))

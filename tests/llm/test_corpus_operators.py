@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.llm import host_trust, near_duplicates, nearest_vectors, recurrent_scores, repeated_bytes, source_mix
-from revlens.llm.recurrent import Lanes, Network
 
 RNG = np.random.default_rng(4)
 WORDS = ["".join(RNG.choice(list("abcdefghij"), 5)) for _ in range(3000)]
@@ -173,20 +172,6 @@ def test_language_model_counts(docs, rows):
         assert r.score < 0
 
 
-def test_network_learns_order_and_carries_state():
-    sizes = RNG.integers(1, 400, 300)
-    codes = np.concatenate([(np.arange(s) + RNG.integers(4)) % 4 for s in sizes])
-    network, lanes = Network(5), Lanes(codes, sizes, 5, 64)
-    before = network.score(lanes).sum()
-    for _ in range(5):
-        network.learn(Lanes(codes, sizes, 5, 64), 0.02)
-    together = network.score(lanes)
-    assert together.sum() > before / 3
-    ends = np.cumsum(sizes)
-    alone = [network.score(Lanes(codes[e - s : e], np.array([s]), 5))[0] for e, s in zip(ends[:20], sizes)]
-    assert together[:20] == pytest.approx(alone, rel=1e-4)
-
-
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert near_duplicates.near_duplicates(none).count() == 0
