@@ -73,9 +73,9 @@ class Network:
         classes = self.class_of[words]
         one = np.ones((len(states), 1), np.float32)
         states = np.concatenate((states, one), axis=1)
-        result, shares = _log_softmax(states @ out, classes)
-        errors = None
-        if grads is not None:
+        learning, errors = grads is not None, None
+        result, shares = _log_softmax(states @ out, classes, learning)
+        if learning:
             grads[2] = states.T @ shares
             errors = shares @ out.T
         order = np.argsort(classes, kind="stable")
@@ -87,12 +87,12 @@ class Network:
                 continue
             at = order[bounds[c] : bounds[c + 1]]
             own = states[at]
-            logs, shares = _log_softmax(own @ rows[first:last].T, words[at] - first)
+            logs, shares = _log_softmax(own @ rows[first:last].T, words[at] - first, learning)
             result[at] += logs
-            if grads is not None:
+            if learning:
                 grads[3][first:last] = shares.T @ own
                 errors[at] += shares @ rows[first:last]
-        return result if grads is None else (result, errors[:, :-1])
+        return (result, errors[:, :-1]) if learning else result
 
     def learn(self, lanes: Lanes, rate: float) -> None:
         """One pass over all windows; gradients stop at a window's edge, the state does not.
@@ -166,16 +166,20 @@ class Network:
         return totals
 
 
-def _log_softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of the chosen column of each row, and its gradient: all probabilities, less 1 for the chosen."""
+def _log_softmax(scores: np.ndarray, chosen: np.ndarray, learning: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the chosen column of each row and, for learning, its gradient.
+
+    The gradient is all probabilities, less 1 for the chosen column.
+    """
     rows = np.arange(len(scores))
     scores -= scores.max(axis=1, keepdims=True)
     picked = scores[rows, chosen]
     np.exp(scores, out=scores)
-    total = scores.sum(axis=1, keepdims=True)
-    scores /= total
-    scores[rows, chosen] -= 1
-    return picked - np.log(total[:, 0]), scores
+    total = scores @ np.ones(scores.shape[1], np.float32)
+    if learning:
+        scores *= (1 / total)[:, None]
+        scores[rows, chosen] -= 1
+    return picked - np.log(total), scores
 
 
 def in_parts(sizes: np.ndarray) -> np.ndarray:
