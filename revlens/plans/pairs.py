@@ -1,22 +1,11 @@
-"""Businesses reviewed by many of the same members: exact overlap pairs.
-
-A self-join of (member, business) on the member would list every pair of
-businesses of each member, which for the most active member is quadratic in
-a large share of all businesses. Instead pairs are found by prefix
-filtering: members are ranked by how many businesses they reviewed, and each
-business drops its ``min_shared - 1`` most active members from candidate
-generation. Two businesses sharing ``min_shared`` members must still share a
-member outside those dropped ones, so no pair is lost, while the most active
-members (always among the dropped ones) never fan out. Candidates are then
-verified exactly by probing the smaller business's member set against the
-larger one.
-"""
+"""Businesses reviewed by many of the same members: exact overlaps of their reviewer sets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.overlap import numbered_groups, shared_members
 from revlens.operators.ranking import top_k_per_group
 from revlens.plans.cleaning import CleanTables
 from revlens.session import ensure_checkpoint_dir
@@ -30,52 +19,15 @@ def co_reviewed_business_pairs(clean: CleanTables, min_shared: int = 5) -> DataF
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    members = clean.review.select("business_id", "user_id").distinct()
-    sizes = members.groupBy("business_id").agg(F.count(F.lit(1)).alias("_n"))
-    activity = members.groupBy("user_id").agg(F.count(F.lit(1)).alias("_freq"))
-    # Only businesses with enough reviewers can reach the threshold.
-    eligible = members.join(sizes.where(F.col("_n") >= min_shared), "business_id").join(activity, "user_id")
-
-    # Each business's most active ``min_shared - 1`` members, by a global order
-    # (activity, then id). A top-k per group is limited on the map side.
-    drop = min_shared - 1
-    if drop > 0:
-        order = Window.partitionBy("business_id").orderBy(F.col("_freq").desc(), F.col("user_id").desc())
-        dropped = (
-            eligible.withColumn("_r", F.row_number().over(order))
-            .where(F.col("_r") <= drop)
-            .select("business_id", "user_id")
-        )
-        prefix = eligible.join(dropped, ["business_id", "user_id"], "left_anti")
-    else:
-        prefix = eligible
-    left = prefix.select("user_id", F.col("business_id").alias("business_a"))
-    right = prefix.select("user_id", F.col("business_id").alias("business_b"))
-    candidates = (
-        left.join(right, "user_id").where(F.col("business_a") < F.col("business_b")).select("business_a", "business_b")
-    ).distinct()
-
-    # Exact overlap: walk the smaller set, probe the larger one.
-    sized = candidates.join(
-        sizes.select(F.col("business_id").alias("business_a"), F.col("_n").alias("_na")), "business_a"
-    ).join(sizes.select(F.col("business_id").alias("business_b"), F.col("_n").alias("_nb")), "business_b")
-    a_smaller = (F.col("_na") < F.col("_nb")) | ((F.col("_na") == F.col("_nb")) & (F.col("business_a") < F.col("business_b")))
-    walk = sized.select(
-        "business_a",
-        "business_b",
-        "_na",
-        "_nb",
-        F.when(a_smaller, F.col("business_a")).otherwise(F.col("business_b")).alias("_small"),
-        F.when(a_smaller, F.col("business_b")).otherwise(F.col("business_a")).alias("_large"),
-    )
-    probes = walk.join(members.select(F.col("business_id").alias("_small"), "user_id"), "_small")
-    hits = probes.join(
-        members.select(F.col("business_id").alias("_large"), "user_id"), ["_large", "user_id"], "left_semi"
-    )
-    shared = hits.groupBy("business_a", "business_b", "_na", "_nb").agg(F.count(F.lit(1)).alias("shared"))
-    return shared.where(F.col("shared") >= min_shared).select(
-        "business_a",
-        "business_b",
+    ensure_checkpoint_dir(clean.review.sparkSession)
+    members = clean.review.select("business_id", "user_id").distinct().checkpoint()
+    businesses = numbered_groups(members, "business_id")
+    pairs = shared_members(members, businesses, "user_id", "business_id", least=min_shared)
+    one = businesses.select(F.col("number").alias("a"), F.col("business_id").alias("_a"), F.col("n").alias("_na"))
+    other = businesses.select(F.col("number").alias("b"), F.col("business_id").alias("_b"), F.col("n").alias("_nb"))
+    return pairs.join(one, "a").join(other, "b").select(
+        F.least("_a", "_b").alias("business_a"),
+        F.greatest("_a", "_b").alias("business_b"),
         "shared",
         (F.col("shared") / (F.col("_na") + F.col("_nb") - F.col("shared"))).alias("jaccard"),
     )
