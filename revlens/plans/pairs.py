@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.overlap import numbered_groups, shared_members
-from revlens.operators.ranking import top_k_per_group
 from revlens.plans.cleaning import CleanTables
 from revlens.session import ensure_checkpoint_dir
 
@@ -33,78 +32,26 @@ def co_reviewed_business_pairs(clean: CleanTables, min_shared: int = 5) -> DataF
     )
 
 
-def co_reviewed_business_pairs_top_k(review: DataFrame, k: int = 10, busy: int = 500) -> DataFrame:
+def co_reviewed_business_pairs_top_k(review: DataFrame, k: int = 10, busy: int = 5_000) -> DataFrame:
     """For each business the ``k`` others that share most distinct reviewers with it.
 
     Ties go to the neighbour with fewer reviewers, then to the smaller id. A
     single shared member is enough, so no pair can be ruled out beforehand.
-
-    Members of at most ``busy`` businesses list the pairs of their businesses.
-    Busier ones, few by definition, never do: every business keeps the ones
-    among its reviewers as a set. Pairs already listed add the overlap of their
-    sets. All others share busy members only, and businesses with equal sets
-    differ in size and id alone, so ``k + 1`` of each set stand for the rest.
-    ``busy`` changes the work, not the answer.
+    Members of more than ``busy`` businesses may be counted in another way;
+    that changes the work, not the answer.
     """
     ensure_checkpoint_dir(review.sparkSession)
     members = review.select("business_id", "user_id").distinct().checkpoint()
-    activity = members.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
-    lists = (
-        members.join(activity.where(F.col("_d") <= busy).select("user_id"), "user_id")
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("business_id")).alias("_all"))
-    )
-    later = F.expr("slice(_all, _i + 2, size(_all))")
-    listed = (
-        lists.select("_all", F.posexplode("_all").alias("_i", "_a"))
-        .select("_a", F.explode(later).alias("_b"))
-        .groupBy("_a", "_b")
-        .agg(F.count(F.lit(1)).alias("_listed"))
-    )
-    both_ways = F.explode(F.array(F.struct("_a", "_b"), F.struct(F.col("_b").alias("_a"), F.col("_a").alias("_b"))))
-    listed = listed.select(both_ways.alias("_p"), "_listed").select(
-        F.col("_p._a").alias("business_id"), F.col("_p._b").alias("neighbour_id"), "_listed"
+    # Numbers follow the order of ties.
+    businesses = numbered_groups(members, "business_id")
+    best = shared_members(members, businesses, "user_id", "business_id", k=k, busy=busy)
+    own = businesses.select(F.col("number").alias("a"), "business_id", F.col("n").alias("_own_n"))
+    other = businesses.select(F.col("number").alias("b"), F.col("business_id").alias("neighbour_id"), "n")
+    union = F.col("_own_n") + F.col("n") - F.col("shared")
+    return best.join(own, "a").join(other, "b").select(
+        "business_id", "rank", "neighbour_id", "shared", (F.col("shared") / union).alias("jaccard")
     )
 
-    # Per business: its number of reviewers and the busy ones among them, the least busy first.
-    busy_ones = members.join(activity.where(F.col("_d") > busy), "user_id")
-    sets = busy_ones.groupBy("business_id").agg(F.sort_array(F.collect_list(F.struct("_d", "user_id"))).alias("_s"))
-    sets = sets.select("business_id", F.col("_s.user_id").alias("_busy"))
-    sizes = members.groupBy("business_id").agg(F.count(F.lit(1)).alias("_n"))
-    known = sizes.join(sets, "business_id", "left").checkpoint()
-    own = known.select("business_id", F.col("_n").alias("_own_n"), F.col("_busy").alias("_own_busy"))
-    other = known.select(F.col("business_id").alias("neighbour_id"), "_n", "_busy")
-
-    order = [F.desc("shared"), F.asc("_n"), F.asc("neighbour_id")]
-    common = F.coalesce(F.size(F.array_intersect("_own_busy", "_busy")), F.lit(0))
-    common = F.when(F.col("_own_busy").isNull() | F.col("_busy").isNull(), 0).otherwise(common)
-    near = listed.join(own, "business_id").join(other, "neighbour_id")
-    near = near.select("business_id", "neighbour_id", "_n", (F.col("_listed") + common).alias("shared"))
-    near = top_k_per_group(near, ["business_id"], order, k).checkpoint()
-
-    # A neighbour through busy members alone must share as many of them as the k-th listed one shares in all, so it
-    # still shares one after the business's busiest ``_least - 1`` members are left out.
-    least = near.where(F.col("rank") == k).select("business_id", F.col("shared").alias("_least"))
-    asking = sets.join(least, "business_id", "left").withColumn("_least", F.coalesce("_least", F.lit(1)))
-    asking = asking.where(F.size("_busy") >= F.col("_least"))
-    kinds = asking.select("_busy", "_least").distinct()
-    probes = kinds.select("*", F.explode(F.expr("slice(_busy, 1, size(_busy) - int(_least) + 1)")).alias("_member"))
-    first = top_k_per_group(other.where("_busy IS NOT NULL"), ["_busy"], [F.asc("_n"), F.asc("neighbour_id")], k + 1)
-    first = first.groupBy(F.col("_busy").alias("_set")).agg(F.collect_list(F.struct("_n", "neighbour_id")).alias("_first"))
-    meeting = probes.join(first.select("_set", F.explode("_set").alias("_member")), "_member")
-    meeting = meeting.select("_busy", "_least", "_set").distinct()
-    meeting = meeting.withColumn("shared", F.size(F.array_intersect("_busy", "_set")).cast("long")).where("shared >= _least")
-    offers = meeting.join(first, "_set").select("_busy", "_least", "shared", F.inline("_first"))
-    offers = top_k_per_group(offers, ["_busy", "_least"], order, k + 1).drop("rank")
-    through_busy = asking.join(offers, ["_busy", "_least"]).where(F.col("business_id") != F.col("neighbour_id"))
-
-    # A pair found both ways has its full count in ``near``.
-    found = near.drop("rank").unionByName(through_busy.select(*near.drop("rank").columns))
-    found = found.groupBy("business_id", "neighbour_id").agg(F.max("shared").alias("shared"), F.max("_n").alias("_n"))
-    best = top_k_per_group(found, ["business_id"], order, k).join(own, "business_id")
-    union = F.col("_own_n") + F.col("_n") - F.col("shared")
-    return best.select("business_id", "rank", "neighbour_id", "shared", (F.col("shared") / union).alias("jaccard"))
-
 
 # The same answer in DuckDB SQL: the direct self-join, fine for small test tables.
 

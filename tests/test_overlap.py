@@ -9,7 +9,7 @@ from revlens.operators import overlap
 
 
 def test_pairs_never_become_rows(spark, odd):
-    for job in (jobs.co_reviewed_business_pairs,):
+    for job in (jobs.co_reviewed_business_pairs, jobs.co_reviewed_business_pairs_top_k):
         plan = job(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
         # Neither a join of businesses through their members nor one of reviewer sets.
         assert "user_id" not in "".join(x for x in plan.splitlines() if "Join" in x)
