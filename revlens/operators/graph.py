@@ -103,62 +103,57 @@ def stationary_rank(
     """``id, score``: the random-walk rank with uniform teleport and dangling mass.
 
     Solves s(v) = (1 - d)/N + d * (sum over neighbours u of s(u)/deg(u) + D/N),
-    D the score held by nodes without edges, by power iteration. Iteration
-    stops once the L1 change is below ``tolerance * (1 - d) / N``, which
-    bounds every node's relative error by about ``tolerance``.
+    D the score held by nodes without edges. These all score the same, which
+    gives D at once. As every edge is walked both ways, the rest is solved by
+    Chebyshev iteration: each round adds what the one before had moved, and
+    the number of rounds depends on ``damping`` and ``tolerance``, not on the
+    graph's size. Iteration stops once no node's relative error can exceed
+    ``tolerance``.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
-    n = nodes.count()
+    # Rounds join and sum up by short numbers instead of ids.
+    degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_deg"))
+    known = nodes.select("id").join(degree, "id", "left").withColumn("_v", F.monotonically_increasing_id()).checkpoint()
+    n, alone = known.agg(F.count(F.lit(1)), F.count_if(F.col("_deg").isNull())).first()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("score"))
-    degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_deg"))
-    # Weighted edges are hash-partitioned by source once and kept, so each
-    # round shuffles only the node scores, never the edge list.
-    weighted = (
-        edges.join(degree.withColumnRenamed("id", "src"), "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_w"))
-        .repartition("src")
-        .checkpoint(eager=True)
-    )
-    # Start from scores proportional to degree + 1, close to the answer on
-    # an undirected graph, so fewer rounds are needed.
-    state = (
-        nodes.select("id")
-        .join(degree, "id", "left")
-        .select("id", F.col("_deg").isNull().alias("_dangling"), (F.coalesce("_deg", F.lit(0)) + 1).alias("_w0"))
+    base = (1.0 - damping) / (n - damping * alone)
+    if alone == n:
+        return known.select("id", F.lit(base).alias("score"))
+    source, target = (known.select(F.col("id").alias(x), F.col("_v").alias(f"_{x}")) for x in ("src", "dst"))
+    links = edges.join(source, "src").join(target, "dst").select("_src", "_dst").repartition("_src").checkpoint()
+    # Scores divided by degrees. With equal scores at the start, every component holds its full share from then on.
+    state = known.where("_deg IS NOT NULL").select(
+        "_v", "_deg", (F.lit(base / (1.0 - damping)) / F.col("_deg")).alias("_y"), F.lit(0.0).alias("_before")
     )
-    total = state.agg(F.sum("_w0")).first()[0]
-    state = state.select("id", "_dangling", (F.col("_w0") / F.lit(float(total))).alias("score")).checkpoint(eager=True)
-    dangling = state.where("_dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-    held = state
-    threshold = tolerance * (1.0 - damping) / n
+    held = state = state.repartition("_v").checkpoint()
+    step = 1.0
     for round_no in count(1):
         received = (
-            weighted.join(state.select(F.col("id").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("score") * F.col("_w")).alias("_in"))
+            links.join(state.select(F.col("_v").alias("_src"), "_y"), "_src")
+            .groupBy(F.col("_dst").alias("_v"))
+            .agg(F.sum("_y").alias("_in"))
         )
-        base = (1.0 - damping) / n + damping * dangling / n
+        walked = (F.lit(base) + F.lit(damping) * F.col("_in")) / F.col("_deg")
         nxt = _keep(
-            state.join(received, "id", "left").select(
-                "id",
-                "_dangling",
-                (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
-                F.col("score").alias("_prev"),
+            state.join(received, "_v").select(
+                "_v",
+                "_deg",
+                (F.lit(step) * (walked - F.col("_before")) + F.col("_before")).alias("_y"),
+                F.col("_y").alias("_before"),
+                F.abs(walked - F.col("_y")).alias("_off"),
             ),
             round_no,
         )
-        # One pass gives the change and the next round's dangling mass.
-        change, dangling = nxt.agg(
-            F.sum(F.abs(F.col("score") - F.col("_prev"))),
-            F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("score"))), F.lit(0.0)),
-        ).first()
+        # No value is further from the solution than the largest step of a plain walk divided by 1 - d.
+        off, least = nxt.agg(F.max("_off"), F.min("_before")).first()
         held.unpersist()
-        held = nxt
-        state = nxt.select("id", "_dangling", "score")
-        if change < threshold:
-            return state.select("id", "score")
+        held = state = nxt
+        step = 1.0 / (1.0 - damping**2 / 2.0) if round_no == 1 else 1.0 / (1.0 - damping**2 * step / 4.0)
+        if off <= tolerance * (1.0 - damping) * least:
+            scores = state.select("_v", (F.col("_before") * F.col("_deg")).alias("score"))
+            return known.join(scores, "_v", "left").select("id", F.coalesce("score", F.lit(base)).alias("score"))
 
 
 def triangle_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -110,3 +110,16 @@ def test_long_chain_settles_in_few_rounds(spark):
     edges = spark.range(n - 1).selectExpr("id AS src", "id + 1 AS dst")
     got = dict(rows_of(connected_components(nodes, edges)))
     assert got == {**{i: 0 for i in range(n)}, n: n}
+
+
+def test_rank_needs_few_rounds_at_every_size(spark, monkeypatch):
+    from revlens.operators import graph
+
+    rounds, keep = [], graph._keep
+    monkeypatch.setattr(graph, "_keep", lambda df, round_no: rounds.append(round_no) or keep(df, round_no))
+    n = 3000
+    pairs = spark.range(1, n).selectExpr("id AS a", "id DIV 3 AS b")
+    nodes = spark.range(n + 50)
+    scores = dict(rows_of(graph.stationary_rank(nodes, graph.undirected_edges(nodes, pairs))))
+    assert max(rounds) <= 30
+    assert len(scores) == n + 50 and abs(sum(scores.values()) - 1.0) < 1e-6
