@@ -9,13 +9,9 @@ from revlens.plans.activity import distinct_reviews
 from revlens.session import ensure_checkpoint_dir
 
 
-def shrunken_offsets(cells: DataFrame, key: str, other: str, offsets: DataFrame | None, weight: float) -> DataFrame:
-    """Best offset of each ``key``, given those of ``other``: its mean residual, drawn to 0 by ``weight`` reviews."""
-    left = F.col("total")
-    if offsets is not None:
-        cells = cells.join(offsets.withColumnRenamed("offset", "_offset"), other)
-        left = left - F.col("n") * F.col("_offset")
-    return cells.groupBy(key).agg((F.sum(left) / (F.sum("n") + weight)).alias("offset"))
+def spread(cells: DataFrame, values: DataFrame, key: str, other: str) -> DataFrame:
+    """For each ``other`` the sum of its ``key`` partners' values, each times their number of reviews."""
+    return cells.join(values, key).groupBy(other).agg(F.sum(F.col("n") * F.col("value")).alias("value"))
 
 
 def fair_business_ratings(
@@ -25,30 +21,56 @@ def fair_business_ratings(
 
     Every business and every member has an offset from the overall mean. They
     minimise the squared errors of all reviews plus ``weight`` times all squared
-    offsets, so few reviews move a rating little. Members' and businesses'
-    offsets are solved for in turn until no business moves by ``precision``.
+    offsets, so few reviews move a rating little. The best offsets of members
+    follow from those of businesses, which conjugate gradients find: until
+    solving for members and businesses in turn would move none by ``precision``.
 
     Copies of a review count once, and reviews without stars not at all. Reviews
-    are summed per member and business first, which is all the rounds read.
+    are summed per member and business first. These sums are dealt out by member
+    and by business once, under short numbers, so rounds only move offsets.
     """
-    ensure_checkpoint_dir(review.sparkSession)
+    spark = review.sparkSession
+    ensure_checkpoint_dir(spark)
     rated = distinct_reviews(review.select("review_id", "user_id", "business_id", "stars"))
     rated = rated.where(F.col("stars").isNotNull() & ~F.isnan("stars"))
     sums = rated.groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("stars"))
     sums = sums.checkpoint()
     total, n = sums.agg(F.sum("stars"), F.sum("n")).first()
     mean = (total or 0.0) / (n or 1)
-    cells = sums.select("user_id", "business_id", "n", (F.col("stars") - F.col("n") * mean).alias("total"))
-    business = shrunken_offsets(cells, "business_id", "user_id", None, weight).checkpoint()
+    left = F.sum("stars") - F.sum("n") * mean
+    sides = [
+        sums.where(F.col(x).isNotNull()).groupBy(x)
+        .agg(F.sum("n").alias("reviews"), F.sum("stars").alias("stars"), left.alias("total"))
+        .withColumn(number, F.monotonically_increasing_id()).checkpoint()
+        for x, number in (("user_id", "u"), ("business_id", "b"))
+    ]
+    members, businesses = sides
+    cells = sums.join(members.select("user_id", "u"), "user_id").join(businesses.select("business_id", "b"), "business_id")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_member, by_business = (cells.select("u", "b", "n").repartition(parts, x).checkpoint() for x in ("u", "b"))
+    shares = members.select("u", (F.col("reviews") + weight).alias("_size"))
+
+    # Businesses' offsets solve: size * offset - what members' answers to them take back = rest.
+    answers = members.select("u", (F.col("total") / (F.col("reviews") + weight)).alias("value"))
+    state = businesses.join(spread(by_member, answers, "u", "b"), "b").select(
+        "b", (F.col("reviews") + weight).alias("size"), F.lit(0.0).alias("offset"), (F.col("total") - F.col("value")).alias("rest")
+    )
+    state = state.withColumn("way", F.col("rest") / F.col("size")).checkpoint()
+    square, largest = F.sum(F.col("rest") * F.col("rest") / F.col("size")), F.max(F.abs(F.col("rest") / F.col("size")))
+    before, moved = state.agg(square, largest).first()
     for _ in range(most_rounds):
-        members = shrunken_offsets(cells, "user_id", "business_id", business, weight)
-        better = shrunken_offsets(cells, "business_id", "user_id", members, weight).checkpoint()
-        moves = better.join(business.withColumnRenamed("offset", "_before"), "business_id")
-        moved = moves.agg(F.max(F.abs(F.col("offset") - F.col("_before")))).first()[0]
-        business = better
         if moved is None or moved < precision:
             break
-    plain = sums.groupBy("business_id").agg(F.sum("n").alias("reviews"), (F.sum("stars") / F.sum("n")).alias("avg_stars"))
-    return plain.join(business, "business_id").select(
-        "business_id", "reviews", "avg_stars", (F.col("offset") + mean).alias("fair_stars")
+        answers = spread(by_business, state.select("b", F.col("way").alias("value")), "b", "u").join(shares, "u")
+        answers = answers.select("u", (F.col("value") / F.col("_size")).alias("value"))
+        ahead = state.join(spread(by_member, answers, "u", "b"), "b")
+        ahead = ahead.withColumn("change", F.col("size") * F.col("way") - F.col("value")).drop("value").checkpoint()
+        length = before / ahead.agg(F.sum(F.col("way") * F.col("change"))).first()[0]
+        state = ahead.withColumn("offset", F.col("offset") + length * F.col("way"))
+        state = state.withColumn("rest", F.col("rest") - length * F.col("change")).drop("change")
+        after, moved = state.agg(square, largest).first()
+        state = state.withColumn("way", F.col("rest") / F.col("size") + after / before * F.col("way"))
+        before = after
+    return businesses.join(state.select("b", "offset"), "b").select(
+        "business_id", "reviews", (F.col("stars") / F.col("reviews")).alias("avg_stars"), (F.col("offset") + mean).alias("fair_stars")
     )

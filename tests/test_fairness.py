@@ -42,3 +42,11 @@ def test_strict_reviewers_and_odd_rows(spark):
     assert found["b29"].avg_stars == 2.0 and found["b29"].fair_stars > 2.8
     assert found["b0"].reviews == 2
     assert fair_business_ratings(raw_frame(spark, "review", [])).count() == 0
+
+
+def test_few_rounds_for_a_long_chain(spark):
+    # Each member links two businesses by many reviews, so solving for both sides in turn settles slowly.
+    rows = [rev(f"r{m}-{b}-{i}", f"b{b}", f"u{m}", stars=float(1 + (m * b + i) % 5)) for m in range(5) for b in (m, m + 1) for i in range(30)]
+    expected = exactly([(r["user_id"], r["business_id"], r["stars"]) for r in rows])
+    for row in fair_business_ratings(raw_frame(spark, "review", rows), most_rounds=7).collect():
+        assert row.fair_stars == pytest.approx(expected[row.business_id], rel=1e-5)
