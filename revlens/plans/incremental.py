@@ -26,11 +26,10 @@ def upsert_reviews(spark: SparkSession, table_path: str, raw_batch: DataFrame, b
     """Merge raw review rows into the clean review table at ``table_path`` by ``review_id``.
 
     New reviews are inserted and re-delivered ones replace the stored row;
-    only buckets holding the batch's ids are rewritten. Merging the same
-    batch again leaves the table unchanged. Returns the stored table.
+    only buckets in which the batch changes something are rewritten. Merging the
+    same batch again leaves the table unchanged. Returns the stored table.
     """
-    batch = clean_reviews(raw_batch).dropDuplicates(["review_id"])
-    merge_by_key(spark, table_path, batch, ["review_id"], buckets)
+    merge_by_key(spark, table_path, clean_reviews(raw_batch), ["review_id"], buckets)
     return stored_table(spark, table_path, CLEAN_SCHEMAS["review"])
 
 

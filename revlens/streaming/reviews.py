@@ -68,7 +68,12 @@ def review_stream_ingest(
 
 def _merge_sink(table_path: str, keys: list[str], buckets: int):
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        merge_by_key(batch.sparkSession, table_path, batch, keys, buckets)
+        # A merge reads its updates several times; the stream's state is brought forward once.
+        batch.persist()
+        try:
+            merge_by_key(batch.sparkSession, table_path, batch, keys, buckets)
+        finally:
+            batch.unpersist()
 
     return sink
 

@@ -1,10 +1,11 @@
 """Merging rows into a stored table by key, rewriting only touched buckets.
 
 The table is stored as Parquet partitioned by ``_bucket``, a hash of the key
-columns. A merge reads only the buckets its updates touch (the touched list
-holds at most ``buckets`` values), replaces rows whose key is updated, and
+columns. A merge finds the buckets in which its updates change anything (a list
+of at most ``buckets`` values), replaces rows whose key is updated, and
 overwrites exactly those partitions. Updates carry whole rows, so replaying
-the same merge after a failure gives the same table.
+the same merge after a failure gives the same table, and replaying a finished
+one writes nothing.
 """
 
 from __future__ import annotations
@@ -12,12 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.session import ensure_checkpoint_dir
-
 BUCKET = "_bucket"
 
 
@@ -49,17 +48,37 @@ def _layout_buckets(spark: SparkSession, path: str, buckets: int) -> int:
     return buckets
 
 
-def stored_beside(
+def stored_near(
     spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType, bucket_keys: Sequence[str], buckets: int = 64
 ) -> DataFrame:
-    """Stored rows, with ``schema``, whose ``bucket_keys`` occur in ``updates``; only those buckets are read."""
+    """Stored rows, with ``schema``, of all buckets that the ``bucket_keys`` of ``updates`` fall into."""
     stored = read_stored(spark, path, schema)
     if stored is None:
         return spark.createDataFrame([], schema)
-    wanted = updates.select(*bucket_keys).distinct()
     # At most as many rows as the table has buckets: a bounded broadcast that also prunes partitions.
-    touched = wanted.select(bucket_of(bucket_keys, _layout_buckets(spark, path, buckets)).alias(BUCKET)).distinct()
-    return stored.join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET).join(wanted, list(bucket_keys), "left_semi")
+    touched = updates.select(bucket_of(bucket_keys, _layout_buckets(spark, path, buckets)).alias(BUCKET)).distinct()
+    return stored.join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
+
+
+def stored_beside(
+    spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType, bucket_keys: Sequence[str], buckets: int = 64
+) -> DataFrame:
+    """Stored rows, with ``schema``, whose ``bucket_keys`` occur in ``updates``; only those buckets are read."""
+    wanted = updates.select(*bucket_keys).distinct()
+    return stored_near(spark, path, wanted, schema, bucket_keys, buckets).join(wanted, list(bucket_keys), "left_semi")
+
+
+def _digests(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row's bucket and 128 bits of its content; a hash skips NULLs, so their places are hashed too."""
+    values = [*map(F.col, columns), *(F.col(c).isNull() for c in columns)]
+    return rows.select(BUCKET, F.xxhash64(*values).alias("_one"), F.xxhash64(*reversed(values)).alias("_two"))
+
+
+def _changed_buckets(stored: DataFrame, staged: DataFrame, columns: Sequence[str]) -> list[int]:
+    """Buckets with a staged row that is not stored as it is."""
+    old = stored.join(F.broadcast(staged.select(BUCKET).distinct()), BUCKET, "left_semi")
+    new = _digests(staged, columns).join(_digests(old, columns), [BUCKET, "_one", "_two"], "left_anti")
+    return [row[0] for row in new.select(BUCKET).distinct().collect()]
 
 
 def merge_by_key(
@@ -72,7 +91,7 @@ def merge_by_key(
 ) -> None:
     """Insert or replace ``updates`` rows in the table at ``path`` by ``keys``.
 
-    ``updates`` must hold at most one row per key. Key columns are compared
+    Of several updates with the same key any one is taken. Key columns are compared
     null-safely. ``bucket_keys`` (default ``keys``) chooses the columns that
     place a row in its bucket; they must be fixed for a given key. A table
     keeps the bucket count it was created with, whatever ``buckets`` later
@@ -81,23 +100,23 @@ def merge_by_key(
     schema = updates.schema
     buckets = _layout_buckets(spark, path, buckets)
     staged = updates.withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets))
+    rows = staged.withColumn("_stored", F.lit(False))
     stored = read_stored(spark, path, schema)
-    if stored is None:
-        merged = staged
-    else:
-        # At most ``buckets`` rows: a bounded broadcast that also prunes partitions.
-        touched = staged.select(BUCKET).distinct()
-        old = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-        cond = [old[k].eqNullSafe(staged[k]) for k in keys]
-        kept = old.join(staged.select(*[staged[k] for k in keys]), cond, "left_anti")
-        merged = kept.unionByName(staged)
-        # The merge reads the partitions it overwrites, so its rows are fixed in
-        # the shared checkpoint folder before the write starts.
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
+    if stored is not None:
+        changed = _changed_buckets(stored, staged, schema.names)
+        if not changed:
+            return
+        rows = rows.unionByName(stored.withColumn("_stored", F.lit(True))).where(F.col(BUCKET).isin(changed))
+    # Updates come first, and a key's first row has none before it. Spark would sort
+    # all rows for a row number once more, before it deals them out by key.
+    before = F.lag("_stored").over(Window.partitionBy(*keys).orderBy("_stored"))
+    merged = rows.withColumn("_before", before).where(F.col("_before").isNull()).drop("_before", "_stored")
+    # The merge reads the partitions it overwrites: a dynamic overwrite replaces
+    # them only when all new files are written.
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy(BUCKET)
         .parquet(path)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from revlens.plans import activity, export, incremental
 from revlens.sources.raw import read_raw_tables
+from revlens.streaming.upsert import merge_by_key, stored_table
 from tests.support import assert_same_rows, duck, rows_of
 
 
@@ -68,3 +69,25 @@ def test_scorecard_refresh_survives_a_stop_mid_batch(spark, odd, monkeypatch):
         spark, root, raw.business, raw.checkin, raw.review.where(~early), raw.tip.where(~early), "late"
     )
     assert_same_rows(rows_of(card), duck(odd).sql(activity.BUSINESS_SCORECARD_SQL).fetchall(), "scorecard")
+
+
+def files_under(root):
+    return {os.path.join(at, f) for at, _, names in os.walk(root) for f in names}
+
+
+def test_merge_writes_only_what_changes(spark):
+    """A repeated merge writes nothing, and a value that moves to another column is a change."""
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
+    rows = [(f"k{i}", i, None) for i in range(50)]
+    schema = "k STRING, a INT, b INT"
+    merge_by_key(spark, path, spark.createDataFrame(rows + rows[:20], schema), ["k"], buckets=8)
+    assert sorted(rows) == sorted(map(tuple, stored_table(spark, path, spark.createDataFrame([], schema).schema).collect()))
+    before = files_under(path)
+    merge_by_key(spark, path, spark.createDataFrame(rows[10:], schema), ["k"])
+    assert files_under(path) == before
+    moved = spark.createDataFrame([("k7", None, 7)], schema)
+    merge_by_key(spark, path, moved, ["k"])
+    buckets = {os.path.dirname(f) for f in files_under(path) ^ before} - {path}
+    assert len(buckets) == 1
+    expected = [r for r in rows if r[0] != "k7"] + [("k7", None, 7)]
+    assert sorted(expected, key=str) == sorted(map(tuple, stored_table(spark, path, moved.schema).collect()), key=str)
