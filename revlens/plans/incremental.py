@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from revlens.plans.activity import scorecard_rows
 from revlens.plans.cleaning import checkin_counts, clean_businesses, clean_reviews, clean_tips, clean_users
 from revlens.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
-from revlens.streaming.upsert import merge_by_key, stored_table
+from revlens.session import ensure_checkpoint_dir
+from revlens.streaming.upsert import merge_by_key, stored_near, stored_table
 
 # Review merge ---------------------------------------------------------------
 
@@ -75,9 +76,7 @@ def refresh_scorecard(
     businesses it touched, from state alone. Rerunning a batch id gives the
     same state. Returns the stored scorecard.
     """
-    reviews = clean_reviews(raw_reviews).dropDuplicates(["review_id"]).select(
-        "review_id", "business_id", "stars", "date"
-    )
+    reviews = clean_reviews(raw_reviews).select("review_id", "business_id", "stars", "date")
     merge_by_key(spark, f"{root}/seen", reviews, ["review_id"], buckets, bucket_keys=["business_id"])
     tips = clean_tips(raw_tips).select("business_id", F.lit(batch_id).alias("batch"))
     (
@@ -88,30 +87,22 @@ def refresh_scorecard(
     )
     touched = reviews.select("business_id").unionByName(tips.select("business_id")).distinct()
 
+    ensure_checkpoint_dir(spark)
     listed = clean_businesses(raw_business, raw_checkin).join(touched, "business_id", "left_semi")
     base = listed.groupBy("business_id").agg(
         *[F.any_value(c).alias(c) for c in ("name", "state", "stars", "review_count")]
-    )
-    seen = stored_table(spark, f"{root}/seen", SEEN_SCHEMA).join(base.select("business_id"), "business_id", "left_semi")
+    ).checkpoint()
+    # State is counted per business before it meets the touched ones, so no join sees single reviews or tips.
+    seen = stored_near(spark, f"{root}/seen", base, SEEN_SCHEMA, ["business_id"], buckets)
     per_review = seen.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("stars").alias("avg_review_stars"),
         F.min("date").alias("first_review"),
         F.max("date").alias("last_review"),
     )
-    tip_counts = (
-        _tip_log(spark, root)
-        .join(base.select("business_id"), "business_id", "left_semi")
-        .groupBy("business_id")
-        .agg(F.count(F.lit(1)).alias("tips"))
-    )
-    visits = (
-        checkin_counts(raw_checkin)
-        .join(base.select("business_id"), "business_id", "left_semi")
-        .groupBy("business_id")
-        .agg(F.sum("checkin_count").alias("checkins"))
-    )
-    rows = scorecard_rows(base, per_review, tip_counts, visits)
+    tip_counts = _tip_log(spark, root).groupBy("business_id").agg(F.count(F.lit(1)).alias("tips"))
+    visits = checkin_counts(raw_checkin).groupBy("business_id").agg(F.sum("checkin_count").alias("checkins"))
+    rows = scorecard_rows(base, per_review, tip_counts, visits).checkpoint()
     merge_by_key(spark, f"{root}/scorecard", rows, ["business_id"], buckets)
     return stored_table(spark, f"{root}/scorecard", rows.schema)
 

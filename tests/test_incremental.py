@@ -91,3 +91,18 @@ def test_merge_writes_only_what_changes(spark):
     assert len(buckets) == 1
     expected = [r for r in rows if r[0] != "k7"] + [("k7", None, 7)]
     assert sorted(expected, key=str) == sorted(map(tuple, stored_table(spark, path, moved.schema).collect()), key=str)
+
+
+def test_scorecard_rows_are_computed_once(spark, odd, monkeypatch):
+    """A merge reads its updates several times; joins behind them would then run, and hold memory, as often."""
+    raw, plans = read_raw_tables(spark, odd), {}
+
+    def noted(spark_, path, updates, *args, **kwargs):
+        plans[os.path.basename(path)] = updates._jdf.queryExecution().optimizedPlan().toString()
+        return merge_by_key(spark_, path, updates, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "merge_by_key", noted)
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "card")
+    card = incremental.refresh_scorecard(spark, root, raw.business, raw.checkin, raw.review, raw.tip, "all")
+    assert "Join" not in plans["scorecard"] and "Join" not in plans["seen"]
+    assert card.count() > 0
