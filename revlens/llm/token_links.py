@@ -327,7 +327,7 @@ def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     blocks = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     # The groups take several times the text's room; their digests are enough here.
     digests = F.transform("groups", lambda x: F.when(x == "", "").otherwise(F.sha2(x, 256)))
-    blocks = stored(blocks.withColumn("groups_sha256", digests).drop("groups"), "token-links")
+    blocks = stored(blocks.withColumn("groups_sha256", digests).drop("groups"), "token-links", large_rows=True)
     fields = F.arrays_zip("ids", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
     rows = blocks.select("block", F.posexplode(fields).alias("place", "x")).select("block", "place", "x.*")
     return rows.join(weigh_links(blocks), ["block", "place"]).select(
