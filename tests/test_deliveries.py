@@ -7,6 +7,8 @@ import pytest
 
 from revlens import jobs
 from revlens.__main__ import main
+from revlens.plans import export
+from revlens.plans.cleaning import clean_all
 from revlens.sources import Delivery
 from tests.support import assert_same_rows, rows_of
 
@@ -35,6 +37,22 @@ def test_every_report_is_the_same(spark, odd, delivered):
     assert_same_rows(rows_of(jobs.delivery_run(spark, delivered, out)), actual)
 
 
+def test_member_figures_are_worked_out_once(spark, odd, monkeypatch):
+    plans, write = [], export.write_csv
+
+    def noting(df, path, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, **options)
+
+    monkeypatch.setattr(export, "write_csv", noting)
+    root = tempfile.mkdtemp(prefix="run-")
+    export.store_clean_tables(clean_all(jobs.raw_tables(spark, odd)), f"{root}/clean")
+    names = ["active_vs_all_reviewer_rating", "elite_vs_non_elite_rating", "median_friends_split_rating"]
+    names += ["active_users_no_useful_votes", "friends_vs_avg_useful_votes", "top10_users_by_useful_votes"]
+    export.export_reports(spark, f"{root}/clean", f"{root}/reports", names)
+    assert ["InMemoryTableScan" in p for p in plans] == [True] * 6
+
+
 def test_jobs_take_deliveries(spark, odd, delivered):
     for job in (jobs.clean_users, jobs.highest_rated_per_state, jobs.category_business_counts):
         assert_same_rows(rows_of(job(spark, delivered)), rows_of(job(spark, odd)))
