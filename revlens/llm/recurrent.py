@@ -54,14 +54,27 @@ class Network:
         return self
 
     def step(self, state: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, and the gates that made it. Logistic gates are half a tanh of half their input."""
-        table, recurrent = self.parameters[:2]
-        n = self.hidden
-        given, carried = table[before], state @ recurrent
-        gates = np.tanh((given[:, : 2 * n] + carried[:, : 2 * n]) * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
-        keep, reset = gates[:, :n], gates[:, n:]
-        new = np.tanh(given[:, 2 * n :] + reset * carried[:, 2 * n :])
-        return new + keep * (state - new), keep, reset, new, carried[:, 2 * n :]
+        """The next state, and the gates that made it."""
+        return self.advance(state, self.given(before))
+
+    def given(self, words: np.ndarray) -> np.ndarray:
+        """What words add to each of the three gates.
+
+        Each gate has rows of its own, as numpy is slow on some columns of a wider array.
+        """
+        return self.parameters[0].reshape(-1, self.hidden).take(np.add.outer(np.arange(3), 3 * words.astype(np.int64)), axis=0)
+
+    def advance(self, state: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, ...]:
+        """``step`` for words looked up before. Logistic gates are half a tanh of half their input."""
+        n, half = self.hidden, np.float32(0.5)
+        carried = state @ self.parameters[1].reshape(n, 3, n).swapaxes(0, 1)
+        keep, reset = gates = given[:2] + carried[:2]
+        gates *= half
+        np.tanh(gates, out=gates)
+        gates *= half
+        gates += half
+        new = np.tanh(given[2] + reset * carried[2])
+        return new + keep * (state - new), keep, reset, new, carried[2]
 
     def judge(self, states: np.ndarray, words: np.ndarray, grads: list[np.ndarray] | None = None):
         """Log probability of each word after its state.
@@ -73,26 +86,30 @@ class Network:
         classes = self.class_of[words]
         one = np.ones((len(states), 1), np.float32)
         states = np.concatenate((states, one), axis=1)
-        learning, errors = grads is not None, None
+        learning = grads is not None
         result, shares = _log_softmax(states @ out, classes, learning)
         if learning:
             grads[2] = states.T @ shares
             errors = shares @ out.T
+        # States of a class stand together while its words are judged.
         order = np.argsort(classes, kind="stable")
-        bounds = np.concatenate(([0], np.cumsum(np.bincount(classes, minlength=len(self.ends)))))
-        for c in np.flatnonzero(np.diff(bounds)):
-            last = self.ends[c]
-            first = self.ends[c - 1] if c else 0
-            if last - first == 1:
+        states, words, logs = states.take(order, axis=0), words[order], np.zeros_like(result)
+        back = np.zeros_like(states) if learning else None
+        bounds = [0, *np.cumsum(np.bincount(classes, minlength=len(self.ends))).tolist()]
+        ends = [0, *self.ends.tolist()]
+        for low, high, first, last in zip(bounds[:-1], bounds[1:], ends[:-1], ends[1:]):
+            if low == high or last - first == 1:
                 continue
-            at = order[bounds[c] : bounds[c + 1]]
-            own = states[at]
-            logs, shares = _log_softmax(own @ rows[first:last].T, words[at] - first, learning)
-            result[at] += logs
+            own = states[low:high]
+            logs[low:high], shares = _log_softmax(own @ rows[first:last].T, words[low:high] - first, learning)
             if learning:
-                grads[3][first:last] = shares.T @ own
-                errors[at] += shares @ rows[first:last]
-        return (result, errors[:, :-1]) if learning else result
+                np.matmul(shares.T, own, out=grads[3][first:last])
+                np.matmul(shares, rows[first:last], out=back[low:high])
+        result[order] += logs
+        if not learning:
+            return result
+        errors[order] += back
+        return result, np.ascontiguousarray(errors[:, :-1])
 
     def learn(self, lanes: Lanes, rate: float) -> None:
         """One pass over all windows; gradients stop at a window's edge, the state does not.
@@ -102,38 +119,39 @@ class Network:
         """
         seen = [np.full_like(p, 1e-8) for p in self.parameters]
         state, n = np.zeros((lanes.width, self.hidden), np.float32), self.hidden
-        for place in range(0, len(lanes.now), TRAINING_WINDOW):
-            live = lanes.live[place : place + TRAINING_WINDOW]
-            steps, ends = [], np.cumsum(live)
-            for t, width in enumerate(live):
-                state = lanes.opened(state[:width], place + t)
-                after = self.step(state, lanes.before[place + t, :width])
+        for place in range(0, len(lanes.live), TRAINING_WINDOW):
+            window, steps = lanes.window(place, TRAINING_WINDOW), []
+            given = self.given(lanes.before[window])
+            for t in range(place, min(place + TRAINING_WINDOW, len(lanes.live))):
+                state = lanes.opened(state[: lanes.live[t]], t)
+                after = self.advance(state, given[:, lanes.bounds[t] - window.start :][:, : lanes.live[t]])
                 steps.append((state, *after))
                 state = after[0]
-            flat = lambda x: np.concatenate([x[place + t, :width] for t, width in enumerate(live)])
             grads = [None, np.zeros_like(self.parameters[1]), None, np.zeros_like(self.parameters[3])]
-            _, errors = self.judge(np.concatenate([s[1] for s in steps]), flat(lanes.now), grads)
-            later, inputs = np.zeros((live[-1], n), np.float32), np.empty((ends[-1], 3 * n), np.float32)
-            for t in range(len(live) - 1, -1, -1):
+            _, errors = self.judge(np.concatenate([s[1] for s in steps]), lanes.now[window], grads)
+            later, inputs, end = np.zeros((len(state), n), np.float32), np.empty((len(errors), 3 * n), np.float32), len(errors)
+            for t in range(len(steps) - 1, -1, -1):
                 old, _, keep, reset, new, carried = steps[t]
-                error = errors[ends[t] - live[t] : ends[t]]
+                error, back = errors[end - len(old) : end], inputs[end - len(old) : end]
+                end -= len(old)
                 error[: len(later)] += later
-                d_new = error * (1 - keep) * (1 - new * new)
-                d_keep = error * (old - new) * keep * (1 - keep)
-                d_reset = d_new * carried * reset * (1 - reset)
-                back = np.concatenate((d_keep, d_reset, d_new * reset), axis=1)
+                close = 1 - keep
+                d_new = error * close * (1 - new * new)
+                np.multiply(error * (old - new) * keep, close, out=back[:, :n])
+                np.multiply(d_new * carried * reset, 1 - reset, out=back[:, n : 2 * n])
+                np.multiply(d_new, reset, out=back[:, 2 * n :])
                 grads[1] += old.T @ back
-                inputs[ends[t] - live[t] : ends[t]] = np.concatenate((d_keep, d_reset, d_new), axis=1)
                 later = back @ self.parameters[1].T + error * keep
-                later[lanes.opens[place + t, : live[t]]] = 0
+                back[:, 2 * n :] = d_new
+                later[lanes.fresh(place + t)] = 0
             # A window with few live lanes moves the network by as little.
-            pace = np.float32(rate * ends[-1] / (TRAINING_WINDOW * lanes.width))
-            before = flat(lanes.before)
+            pace = np.float32(rate * len(errors) / (TRAINING_WINDOW * lanes.width))
+            before = lanes.before[window]
             order = np.argsort(before, kind="stable")
             heads = np.flatnonzero(np.diff(before[order], prepend=-1))
-            words, grads[0] = before[order[heads]], np.add.reduceat(inputs[order], heads)
+            words, grads[0] = before[order[heads]], np.add.reduceat(inputs.take(order, axis=0), heads)
             for p, g, s, part in zip(self.parameters, grads, seen, (words, ..., ..., ...)):
-                g /= np.float32(ends[-1])
+                g /= np.float32(len(errors))
                 s[part] += g * g
                 p[part] -= pace * g / np.sqrt(s[part])
 
@@ -143,26 +161,30 @@ class Network:
         states = np.zeros((counts.sum(), self.hidden), np.float32)
         longest = np.argsort(-counts, kind="stable")[: (counts > 1).sum()]
         first, begin, cuts = (np.cumsum(counts) - counts)[longest], (np.cumsum(sizes) - sizes)[longest], counts[longest] - 1
-        state, before = np.zeros((len(longest), self.hidden), np.float32), np.full(len(longest), self.start)
+        state = np.zeros((len(longest), self.hidden), np.float32)
         for cut in range(1, cuts.max(initial=0) + 1):
             live = int((cuts >= cut).sum())
-            state, before = state[:live], before[:live]
-            for place in range((cut - 1) * PART, cut * PART):
-                state = self.step(state, before)[0]
-                before = codes[begin[:live] + place]
+            state = state[:live]
+            for place in range((cut - 1) * PART, cut * PART, WINDOW):
+                before = codes[begin[:live] + np.arange(place, min(place + WINDOW, cut * PART))[:, None] - 1]
+                if place == 0:
+                    before[0] = self.start
+                for given in self.given(before).swapaxes(0, 1):
+                    state = self.advance(state, given)[0]
             states[first[:live] + cut] = state
         return states
 
     def score(self, lanes: Lanes) -> np.ndarray:
         """Natural log probability of each document's word sequence."""
         state, totals = np.zeros((lanes.width, self.hidden), np.float32), np.zeros(lanes.documents)
-        for place in range(0, len(lanes.now), WINDOW):
-            live, states = lanes.live[place : place + WINDOW], []
-            for t, width in enumerate(live):
-                state = self.step(lanes.opened(state[:width], place + t), lanes.before[place + t, :width])[0]
+        for place in range(0, len(lanes.live), WINDOW):
+            window, states = lanes.window(place, WINDOW), []
+            given = self.given(lanes.before[window])
+            for t in range(place, min(place + WINDOW, len(lanes.live))):
+                own = given[:, lanes.bounds[t] - window.start :][:, : lanes.live[t]]
+                state = self.advance(lanes.opened(state[: lanes.live[t]], t), own)[0]
                 states.append(state)
-            flat = lambda x: np.concatenate([x[place + t, :width] for t, width in enumerate(live)])
-            totals += np.bincount(flat(lanes.owner), self.judge(np.concatenate(states), flat(lanes.now)), lanes.documents)
+            totals += np.bincount(lanes.owner[window], self.judge(np.concatenate(states), lanes.now[window]), lanes.documents)
         return totals
 
 
@@ -171,14 +193,14 @@ def _log_softmax(scores: np.ndarray, chosen: np.ndarray, learning: bool) -> tupl
 
     The gradient is all probabilities, less 1 for the chosen column.
     """
-    rows = np.arange(len(scores))
     scores -= scores.max(axis=1, keepdims=True)
-    picked = scores[rows, chosen]
+    flat, at = scores.reshape(-1), np.arange(0, scores.size, scores.shape[1]) + chosen
+    picked = flat.take(at)
     np.exp(scores, out=scores)
     total = scores @ np.ones(scores.shape[1], np.float32)
     if learning:
         scores *= (1 / total)[:, None]
-        scores[rows, chosen] -= 1
+        flat[at] -= 1
     return picked - np.log(total), scores
 
 
@@ -193,6 +215,8 @@ def in_parts(sizes: np.ndarray) -> np.ndarray:
 class Lanes:
     """Word sequences end to end in lanes of similar length, the longest lanes first.
 
+    A place has the words that lanes hold there, and ``now`` has those of one place
+    after the other; ``live`` counts them, and ``before`` has the word before each.
     ``states`` has the state in which each sequence begins, zeros by default. A
     sequence with another one begins in the middle of a document.
     """
@@ -213,20 +237,37 @@ class Lanes:
         ahead = np.cumsum(sizes[by_lane]) - sizes[by_lane]
         first = np.empty(len(sizes), np.int64)
         first[by_lane] = ahead - (np.cumsum(loads) - loads)[lane[by_lane]]
-        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        within = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        at = (first[owner] + within, lane[owner])
-        shape = (int(loads[0]) if len(loads) else 0, max(self.width, 1))
-        self.now, self.before, self.owner, self.opens = (np.zeros(shape, t) for t in (np.int16, np.int16, np.int32, bool))
-        self.now[at], self.owner[at], self.opens[at] = codes, owner, within == 0
-        anew = within == 0 if states is None else (within == 0) & ~states.any(axis=1)[owner]
-        self.before[at] = np.where(anew, start, np.concatenate(([start], codes[:-1])))
-        self.live = np.searchsorted(-loads, -np.arange(shape[0]), "left")
+        live = np.searchsorted(-loads, -np.arange(loads[0]), "left")
+        bounds = np.append(0, np.cumsum(live))
+        self.live, self.bounds = live.tolist(), bounds.tolist()
+        begins = np.cumsum(sizes) - sizes
+        at = bounds[np.arange(len(codes)) + np.repeat(first - begins, sizes)] + np.repeat(lane, sizes)
+        self.now, self.owner = np.empty(len(codes), np.int16), np.empty(len(codes), np.int32)
+        self.now[at], self.owner[at] = codes, np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        # A lane's word before is as far back as the place before has words.
+        back = np.repeat(np.append(0, live[:-1])[: len(live)], live)
+        self.before = self.now[np.arange(len(codes)) - back]
+        some = np.flatnonzero(sizes)
+        anew = np.ones(len(some), bool) if states is None else ~states[some].any(axis=1)
+        self.before[at[begins[some]]] = np.where(anew, start, codes[begins[some] - 1])
+        # The lanes in which a sequence begins, place by place.
+        some = some[np.lexsort((lane[some], first[some]))]
+        self.begin_lanes, self.begin_owners = lane[some], some
+        self.begin_bounds = np.searchsorted(first[some], np.arange(len(self.live) + 1)).tolist()
+
+    def window(self, place: int, places: int) -> slice:
+        """Where the words of some places are."""
+        return slice(self.bounds[place], self.bounds[min(place + places, len(self.live))])
+
+    def fresh(self, place: int) -> np.ndarray:
+        """The lanes in which a sequence begins at ``place``."""
+        return self.begin_lanes[self.begin_bounds[place] : self.begin_bounds[place + 1]]
 
     def opened(self, state: np.ndarray, place: int) -> np.ndarray:
         """The lanes' states, with those that begin a sequence at ``place`` replaced."""
-        fresh = np.flatnonzero(self.opens[place, : len(state)])
+        fresh = self.fresh(place)
         if len(fresh):
             state = state.copy()
-            state[fresh] = 0 if self.states is None else self.states[self.owner[place, fresh]]
+            owners = self.begin_owners[self.begin_bounds[place] : self.begin_bounds[place + 1]]
+            state[fresh] = 0 if self.states is None else self.states[owners]
         return state

@@ -10,7 +10,7 @@ content, each train a copy, and the next round starts from the copies' average.
 
 from __future__ import annotations
 
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 from collections import Counter
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.recurrent import TRAINING_LANES, Lanes, Network, in_parts
-from revlens.llm.text import SLICE_BYTES, per_slice, read_table, stored
+from revlens.llm.text import per_slice, read_table, stored
 
 LEARNT = 4096  # most words with an embedding and an output of their own
 CLASSES = 64  # of these words
@@ -30,6 +30,7 @@ END = b""  # closes every document; no word is empty
 RATE = 0.2
 ROUNDS = (1, 2, 5)  # eighths of the training documents in each round
 GROUP_TOKENS = 1_000_000  # that train one copy of the network
+CODE_BYTES = 5_000_000  # of words' numbers that are scored at once
 MOST_TASKS = 20_000  # that the groups of a round are dealt to
 
 
@@ -113,24 +114,41 @@ def build_lexicon(counts: DataFrame) -> tuple[Lexicon, int]:
     return Lexicon([bytes(r.word) for r in rows], np.array([r.c for r in rows], np.int64), *totals), least
 
 
-def train(training: DataFrame, lexicon, rate: float = RATE) -> np.ndarray:
-    """The network's parameters after one pass over all training documents, rows of (id, text).
+def encode(texts: DataFrame, lexicon) -> DataFrame:
+    """Every row of ``id, text, held_out`` with its words' numbers, what counts alone say of them, and its rare words.
+
+    Training and scoring both start from these rows, so each text is looked up once.
+    """
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        lexicon_, texts_ = lexicon.value, words_of(batch.column(1))
+        places, sizes = lexicon_.find(texts_)
+        owner, known = np.repeat(np.arange(len(sizes)), sizes), places >= 0
+        total = lambda values: np.bincount(owner, values, len(sizes))
+        base = total(lexicon_.log_count[places]) - sizes * np.log10(lexicon_.tokens + lexicon_.distinct + 1)
+        codes = lexicon_.codes[places]
+        bounds = np.concatenate(([0], np.cumsum(sizes) * codes.itemsize)).astype(np.int32)
+        rare = pa.array(list(compress(chain.from_iterable(texts_), (~known).tolist())), pa.binary())
+        ends = np.concatenate(([0], np.cumsum(total(~known)))).astype(np.int32)
+        arrays = [batch.column(0), batch.column(2), batch.column(3), pa.array(sizes), pa.array(total(known).astype(np.int64))]
+        arrays += [pa.array(base), pa.array(total(lexicon_.log_share[places])), pa.ListArray.from_arrays(pa.array(ends), rare)]
+        arrays.append(pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(codes)]))
+        return pa.RecordBatch.from_arrays(arrays, [*names, "rare", "codes"])
+
+    names = ["id", "held_out", "key", "n_tokens", "n_frequent", "base", "share"]
+    kind = texts.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, held_out boolean, key long, n_tokens long, n_frequent long, base double, share double"
+    keyed = texts.select("id", "text", "held_out", F.xxhash64("id", "text").alias("key"))
+    coded = per_slice(keyed, "text", f"{schema}, rare array<binary>, codes binary", work)
+    return stored(coded.withColumn("row", F.monotonically_increasing_id()), "coded")
+
+
+def train(coded: DataFrame, lexicon, rate: float = RATE) -> np.ndarray:
+    """The network's parameters after one pass over all training documents, rows of (key, codes).
 
     Rounds, groups and the order within them follow from the documents alone,
     so the result does not depend on how the table is partitioned.
     """
-
-    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        places, sizes = lexicon.value.find(words_of(batch.column(1)))
-        codes = lexicon.value.codes[places]
-        bounds = np.concatenate(([0], np.cumsum(sizes) * codes.itemsize)).tolist()
-        raw = codes.tobytes()
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([raw[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], ["key", "codes"]
-        )
-
-    keyed = training.select(F.xxhash64("id", "text").alias("key"), "text")
-    coded = stored(per_slice(keyed, "text", "key long, codes binary", encode), "coded")
     values, done, shares = lexicon.value.network().flat(), 0, sum(ROUNDS)
     for eighths in ROUNDS:
         turn = F.pmod("key", F.lit(shares))
@@ -192,40 +210,32 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     repeat an id are scored one by one; a NULL id is not held out.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), held_out(id_column).alias("held_out"))
-    training = texts.where("NOT held_out")
-    counts = stored(count_words(training), "word-counts")
+    counts = stored(count_words(texts.where("NOT held_out")), "word-counts")
     words, least = build_lexicon(counts)
     lexicon = docs.sparkSession.sparkContext.broadcast(words)
-    values = docs.sparkSession.sparkContext.broadcast(train(training, lexicon))
+    coded = encode(texts, lexicon)
+    values = docs.sparkSession.sparkContext.broadcast(train(coded.where("NOT held_out").select("key", "codes"), lexicon))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        lexicon_, texts_ = lexicon.value, words_of(batch.column(1))
-        places, sizes = lexicon_.find(texts_)
-        owner, known = np.repeat(np.arange(len(sizes)), sizes), places >= 0
-        total = lambda values: np.bincount(owner, values, len(sizes))
-        network = lexicon_.network().load(values.value)
-        lanes = Lanes(lexicon_.codes[places], sizes, network.start)
-        score = network.score(lanes) / np.log(10) + total(lexicon_.log_share[places])
-        base = total(lexicon_.log_count[places]) - sizes * np.log10(lexicon_.tokens + lexicon_.distinct + 1)
-        flat = list(chain.from_iterable(texts_))
-        rare = pa.array([flat[i] for i in np.flatnonzero(~known)], pa.binary())
-        ends = np.concatenate(([0], np.cumsum(total(~known)))).astype(np.int32)
-        arrays = [batch.column(0), batch.column(2), pa.array(sizes), pa.array(total(known).astype(np.int64)), pa.array(base), pa.array(score)]
-        arrays.append(pa.ListArray.from_arrays(pa.array(ends), rare))
-        return pa.RecordBatch.from_arrays(arrays, ["id", "held_out", "n_tokens", "n_frequent", "base", "score", "rare"])
-
-    kind = texts.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, held_out boolean, n_tokens long, n_frequent long, base double, score double, rare array<binary>"
-    scored = stored(per_slice(texts, "text", schema, work, 2 * SLICE_BYTES).withColumn("row", F.monotonically_increasing_id()), "scored")
+        codes = np.frombuffer(b"".join(batch.column("codes").to_pylist()), np.int16)
+        network = lexicon.value.network().load(values.value)
+        score = network.score(Lanes(codes, batch.column("n_tokens").to_numpy(), network.start)) / np.log(10)
+        arrays = [*map(batch.column, given), pa.array(score + batch.column("share").to_numpy())]
+        return pa.RecordBatch.from_arrays(arrays, [*given, "score"])
+
+    given = ["row", "id", "held_out", "n_tokens", "n_frequent", "base"]
+    needed = coded.select(*given, "share", "codes")
+    schema = needed.drop("share", "codes").schema.add("score", "double")
+    scored = stored(per_slice(needed, "codes", schema, work, CODE_BYTES), "scored")
     # Rare words are too many to hold in memory; their counts are joined instead.
     rare = (
-        scored.select("row", F.explode("rare").alias("word"))
+        coded.select("row", F.explode("rare").alias("word"))
         .join(counts.where(F.col("c") < least), "word")
         .groupBy("row")
         .agg(F.sum(F.log10(F.col("c") + 1.0)).alias("log_count"), F.count(F.lit(1)).alias("n_rare"))
     )
     more = F.coalesce("log_count", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_column),
         "held_out",
         "n_tokens",

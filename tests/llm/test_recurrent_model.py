@@ -54,6 +54,19 @@ def test_parts_begin_where_the_part_before_ends(monkeypatch):
     assert np.bincount(owner, network.score(parts)) == pytest.approx(whole, rel=1e-4)
 
 
+def test_lanes_hold_only_their_words():
+    """One long document among short ones takes no room in the other lanes."""
+    sizes = np.array([5000, 3, 0, 7, 1, 4])
+    codes = RNG.integers(0, 6, sizes.sum()).astype(np.int16)
+    lanes = Lanes(codes, sizes, 6, 4)
+    assert lanes.now.size == lanes.before.size == len(codes)
+    assert np.bincount(lanes.owner, minlength=len(sizes)).tolist() == sizes.tolist()
+    for i, end in enumerate(np.cumsum(sizes)):
+        own = codes[end - sizes[i] : end]
+        assert lanes.now[lanes.owner == i].tolist() == own.tolist()
+        assert lanes.before[lanes.owner == i].tolist() == [6, *own[:-1]][: len(own)]
+
+
 def test_gradients_equal_differences(monkeypatch):
     """One step over a single window moves every parameter against its measured slope."""
     codes, sizes = rising_numbers(30)
